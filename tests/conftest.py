@@ -100,3 +100,8 @@ def assert_matches_sql(df, data_dir, sql, tol=1e-6):
     expected = [tuple(_norm(v) for v in r) for r in res.fetchall()]
     assert names == df.columns, (names, df.columns)
     assert_rows_match(rows_of(df), expected, tol)
+
+
+@pytest.fixture(scope="session")
+def data_root_dir():
+    return data_root()
