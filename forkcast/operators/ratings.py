@@ -46,10 +46,12 @@ def encode_ratings(ratings: DataFrame, users: DataFrame, items: DataFrame,
                    user_col: str = "user_key", item_col: str = "biz_key", rating_col: str = "stars",
                    keep: list[str] | None = None) -> DataFrame:
     """Replace string keys with dictionary ids: int user, int item, byte rating."""
-    u = users.select(F.col("key").alias(user_col), F.col("id").alias("user_id"))
-    i = items.select(F.col("key").alias(item_col), F.col("id").alias("item_id"))
-    out = ratings.join(i, item_col).join(u, user_col)
-    return out.select(*(keep or []), "user_id", "item_id", F.col(rating_col).cast("tinyint").alias("rating"))
+    u = users.select(F.col("key").alias("_uk"), F.col("id").alias("_uid"))
+    i = items.select(F.col("key").alias("_ik"), F.col("id").alias("_iid"))
+    out = (ratings.join(i, F.col(item_col) == F.col("_ik"))
+           .join(u, F.col(user_col) == F.col("_uk")))
+    return out.select(*(keep or []), F.col("_uid").alias("user_id"), F.col("_iid").alias("item_id"),
+                      F.col(rating_col).cast("tinyint").alias("rating"))
 
 
 def entity_counts(ratings: DataFrame, key: str, name: str = "n_ratings") -> DataFrame:

@@ -68,3 +68,12 @@ def new_output_dir(spark: SparkSession, job: str, out_dir: str | None = None) ->
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def stream_path(data_dir: str, name: str) -> str:
+    """A streaming file-source path that picks out one stored table.
+
+    The file source lists a directory or a glob; a one-element brace glob
+    selects ``{name}.parquet`` whether it is a file or a folder of parts.
+    """
+    return os.path.join(data_dir, "{" + f"{name}.parquet" + "}")
