@@ -17,10 +17,21 @@ from forkcast.functions.columns import one_based_page
 from forkcast.sources.review_html import DEFAULT_SELECTORS, PageSelectors, parse_pages
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Give a Python stage at least one task per core.
+
+    A scan of a large archive has far more splits than cores and is left
+    alone (no shuffle of the html); a small table stored in a few row
+    groups is spread round-robin so the parse uses every core.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def parsed_pages(pages: DataFrame, sel: PageSelectors = DEFAULT_SELECTORS, max_blocks: int = 20) -> DataFrame:
     """Parsed record of every page row; the html column is not carried on."""
     cols = [c for c in ("biz_key", "page", "num_pages", "fetched_at", "html") if c in pages.columns]
-    return parse_pages(pages.select(*cols), sel=sel, max_blocks=max_blocks)
+    return parse_pages(spread_small_input(pages.select(*cols)), sel=sel, max_blocks=max_blocks)
 
 
 def extract_ratings(parsed: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from forkcast.operators import bias as B
 from forkcast.operators import metrics as M
 from forkcast.operators import predict as P
 from forkcast.plans.common import page_ratings
-from forkcast.plans.models import holdout_fit, predict_bias_only
+from forkcast.plans.common import PAGE_RATINGS_CTE, SPLIT_CTE, stderr_bias_ctes
+from forkcast.plans.models import BIAS_PREDICTIONS_CTE, holdout_fit, predict_bias_only
 
 
 def mae(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,3 +105,65 @@ def cross_validate(spark: SparkSession, data_dir: str, folds: int = 5, seed=7, d
                        (F.col("_h") - F.col("n")).alias("n_dropped"), "rmse", "mae", "fcp"))
         out = row if out is None else out.unionByName(row)
     return out
+
+
+# Reference SQL (DuckDB) over the view raw_page_ratings (see forkcast.plans.common).
+
+_P = PAGE_RATINGS_CTE + "," + SPLIT_CTE + "," + stderr_bias_ctes("train", "t_") + "," + BIAS_PREDICTIONS_CTE
+
+MAE_SQL = f"""
+WITH {_P}
+SELECT count(*) AS n, avg(abs(prediction - stars)) AS mae, sqrt(avg((prediction - stars) ^ 2)) AS rmse FROM p
+"""
+
+_DETAIL = """
+d AS (SELECT user_key, biz_key, stars, prediction,
+             row_number() OVER (PARTITION BY user_key ORDER BY prediction DESC, biz_key)::INT AS pred_rank,
+             row_number() OVER (PARTITION BY user_key ORDER BY stars DESC, biz_key)::INT AS ideal_rank
+      FROM p),
+dd AS (SELECT *, stars / log2(1 + pred_rank) AS dcg_term, stars / log2(1 + ideal_rank) AS ideal_term FROM d)
+"""
+
+RANK_DETAIL_SQL = f"WITH {_P}, {_DETAIL} SELECT * FROM dd"
+
+_WHOLE = """
+nw AS (SELECT user_key, count(*) AS n_rows, sum(dcg_term) AS dcg, sum(ideal_term) AS idcg,
+              sum(dcg_term) / sum(ideal_term) AS ndcg FROM dd GROUP BY user_key)
+"""
+_AT10 = """
+nk AS (SELECT user_key, sum(CASE WHEN pred_rank <= 10 THEN dcg_term ELSE 0 END) AS dcg,
+              sum(CASE WHEN ideal_rank <= 10 THEN ideal_term ELSE 0 END) AS idcg FROM dd GROUP BY user_key),
+nk2 AS (SELECT *, dcg / idcg AS ndcg FROM nk)
+"""
+
+NDCG_BY_USER_SQL = f"WITH {_P}, {_DETAIL}, {_WHOLE} SELECT * FROM nw"
+
+NDCG_AT_K_BY_USER_SQL = f"WITH {_P}, {_DETAIL}, {_AT10} SELECT * FROM nk2"
+
+NDCG_LOSS_SQL = f"""
+WITH {_P}, {_DETAIL}, {_WHOLE}, {_AT10}
+SELECT count(*) AS n_users, 1 - avg(nw.ndcg) AS loss, 1 - avg(nk2.ndcg) AS loss_at_10
+FROM nw JOIN nk2 USING (user_key)
+"""
+
+TOP_QUANTILE_LOSS_SQL = f"""
+WITH {_P},
+q AS (SELECT user_key, quantile_disc(prediction, 0.95) AS thr FROM p GROUP BY user_key),
+s AS (SELECT p.* FROM p JOIN q USING (user_key) WHERE p.prediction >= q.thr)
+SELECT count(*) AS n_selected, avg(stars::DOUBLE) AS mean_selected, 5 - avg(stars::DOUBLE) AS loss FROM s
+"""
+
+PREDICTION_SUMMARY_SQL = f"""
+WITH {_P}
+SELECT count(*) AS n, avg(stars::DOUBLE) AS rating_mean, stddev_samp(stars::DOUBLE) AS rating_sd,
+       avg(prediction) AS prediction_mean, stddev_samp(prediction) AS prediction_sd FROM p
+"""
+
+CONCORDANT_PAIRS_SQL = f"""
+WITH {_P},
+pairs AS (SELECT a.prediction > b.prediction AS conc
+          FROM p a JOIN p b ON a.user_key = b.user_key AND a.stars > b.stars)
+SELECT count(*) FILTER (WHERE conc) AS n_concordant, count(*) FILTER (WHERE NOT conc) AS n_discordant,
+       CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE conc))::DOUBLE / count(*) END AS fcp
+FROM pairs
+"""

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from forkcast.operators import bias as B
 from forkcast.operators import predict as P
 from forkcast.operators.topk import top_k_queries, top_k_targets
-from forkcast.plans.common import catalog_names, page_ratings, side_union
+from forkcast.plans.common import PAGE_RATINGS_CTE, SPLIT_CTE, catalog_names, page_ratings, side_union
+from forkcast.plans.common import standin_cte, stderr_bias_ctes
 
 
 def item_user_biases(spark: SparkSession, data_dir: str, damping: float = 0.5) -> DataFrame:
@@ -209,3 +210,134 @@ def factor_projection(spark: SparkSession, data_dir: str, x: int = 1, y: int = 2
     return (top.join(catalog_names(spark, data_dir), "biz_key", "left")
             .select("biz_key", "name", "n_ratings", F.get("features", x - 1).alias("x_value"),
                     F.get("features", y - 1).alias("y_value")))
+
+
+
+# Reference SQL (DuckDB) over the view raw_page_ratings (see forkcast.plans.common).
+
+_FULL = PAGE_RATINGS_CTE + "," + stderr_bias_ctes("r", "f_")
+_HOLD = PAGE_RATINGS_CTE + "," + SPLIT_CTE + "," + stderr_bias_ctes("train", "t_")
+
+ITEM_USER_BIASES_SQL = f"""
+WITH {_FULL}
+SELECT 'user' AS side, user_key AS key, n AS n_ratings, mean_d, sd_d, bias, (SELECT mu FROM f_mu) AS mu FROM f_ub
+UNION ALL
+SELECT 'item', biz_key, n, mean_d, sd_d, bias, (SELECT mu FROM f_mu) FROM f_ib
+"""
+
+_COUNT_ITEMS = """
+cm AS (SELECT avg(stars::DOUBLE) AS mu FROM r),
+ci AS (SELECT biz_key, count(*) AS n_ratings, sum(stars - mu) / (25 + count(*)) AS bias FROM r, cm GROUP BY biz_key)
+"""
+
+ITEM_BIAS_COUNT_SQL = f"WITH {PAGE_RATINGS_CTE}, {_COUNT_ITEMS} SELECT biz_key, n_ratings, bias FROM ci"
+
+USER_BIAS_COUNT_SQL = f"""
+WITH {PAGE_RATINGS_CTE}, {_COUNT_ITEMS}
+SELECT r.user_key, count(*) AS n_ratings, sum(r.stars - cm.mu - ci.bias) / (10 + count(*)) AS bias
+FROM r JOIN ci USING (biz_key), cm GROUP BY r.user_key
+"""
+
+BIAS_PREDICTIONS_CTE = """
+p AS (SELECT s.user_key, s.biz_key, s.stars, m.mu + i.bias + u.bias AS prediction
+      FROM test s JOIN t_ib i USING (biz_key) JOIN t_ub u USING (user_key) CROSS JOIN t_mu m)
+"""
+
+PREDICT_BIAS_ONLY_SQL = f"WITH {_HOLD}, {BIAS_PREDICTIONS_CTE} SELECT * FROM p"
+
+_TRAIN_STANDINS = standin_cte("train", "user_key", "uf", "t_mu") + "," + standin_cte("train", "biz_key", "qf", "t_mu")
+
+HYBRID_PREDICTIONS_CTE = """
+hp AS (SELECT s.user_key, s.biz_key, s.stars,
+              m.mu + i.bias + u.bias + (uf.f1 * qf.f1 + uf.f2 * qf.f2) AS prediction
+       FROM test s JOIN t_ib i USING (biz_key) JOIN t_ub u USING (user_key) CROSS JOIN t_mu m
+       JOIN qf USING (biz_key) JOIN uf USING (user_key))
+"""
+
+PREDICT_HYBRID_SQL = f"WITH {_HOLD}, {_TRAIN_STANDINS}, {HYBRID_PREDICTIONS_CTE} SELECT * FROM hp"
+
+PREDICT_PLAIN_SQL = f"""
+WITH {_HOLD}, {_TRAIN_STANDINS}
+SELECT s.user_key, s.biz_key, s.stars, uf.f1 * qf.f1 + uf.f2 * qf.f2 AS prediction
+FROM test s JOIN qf USING (biz_key) JOIN uf USING (user_key)
+"""
+
+SUPPORT_DISCOUNT_SQL = f"""
+WITH {PAGE_RATINGS_CTE}
+SELECT biz_key, count(*) AS n_ratings, 1 - 1 / sqrt(count(*)) AS discount FROM r GROUP BY biz_key
+"""
+
+DISCOUNT_PREDICTIONS_SQL = f"""
+WITH {_HOLD}, {_TRAIN_STANDINS}, {HYBRID_PREDICTIONS_CTE},
+nt AS (SELECT biz_key, count(*) AS n_train FROM train GROUP BY biz_key)
+SELECT hp.user_key, hp.biz_key, hp.stars, hp.prediction, nt.n_train,
+       hp.prediction * (1 - pow(nt.n_train::DOUBLE, -0.5)) AS discounted
+FROM hp JOIN nt USING (biz_key)
+"""
+
+_FULL_STANDINS = standin_cte("r", "user_key", "uf", "f_mu") + "," + standin_cte("r", "biz_key", "qf", "f_mu")
+
+TOP_ITEMS_PER_USER_SQL = f"""
+WITH {_FULL}, {_FULL_STANDINS},
+s AS (SELECT uf.user_key, qf.biz_key, uf.f1 * qf.f1 + uf.f2 * qf.f2 AS score FROM uf, qf)
+SELECT user_key, rank::INT AS rank, biz_key, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_key ORDER BY score DESC, biz_key) AS rank FROM s)
+WHERE rank <= 10
+"""
+
+TOP_USERS_PER_ITEM_SQL = f"""
+WITH {_FULL}, {_FULL_STANDINS},
+s AS (SELECT qf.biz_key, uf.user_key, uf.f1 * qf.f1 + uf.f2 * qf.f2 AS score FROM uf, qf)
+SELECT biz_key, rank::INT AS rank, user_key, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY biz_key ORDER BY score DESC, user_key) AS rank FROM s)
+WHERE rank <= 10
+"""
+
+_CATALOG_NAMES_CTE = """
+names AS (SELECT biz_key, name FROM biz_catalog
+          QUALIFY row_number() OVER (PARTITION BY biz_key ORDER BY fetched_at DESC, review_count DESC, url) = 1)
+"""
+
+FACTOR_STATS_SQL = f"""
+WITH {_FULL}, {_FULL_STANDINS},
+d AS (SELECT 1 AS dim, f1 AS v FROM qf UNION ALL SELECT 2, f2 FROM qf),
+s AS (SELECT dim, avg(v) AS mean, stddev_pop(v) AS sd_pop, min(v) AS min, max(v) AS max FROM d GROUP BY dim)
+SELECT dim::INT AS dim, mean, sd_pop, min, max,
+       row_number() OVER (ORDER BY sd_pop DESC, dim)::INT AS spread_rank FROM s
+"""
+
+FACTOR_EXTREMES_SQL = f"""
+WITH {_FULL}, {_FULL_STANDINS}, {_CATALOG_NAMES_CTE},
+d AS (SELECT 1 AS dim, biz_key, f1 AS v FROM qf UNION ALL SELECT 2, biz_key, f2 FROM qf),
+e AS (SELECT dim, 'low' AS "end", biz_key, v FROM d
+      QUALIFY row_number() OVER (PARTITION BY dim ORDER BY v, biz_key) = 1
+      UNION ALL
+      SELECT dim, 'high', biz_key, v FROM d
+      QUALIFY row_number() OVER (PARTITION BY dim ORDER BY v DESC, biz_key) = 1)
+SELECT e.dim::INT AS dim, e."end", e.biz_key, names.name, e.v AS value FROM e LEFT JOIN names USING (biz_key)
+"""
+
+PARAMETER_SUMMARY_SQL = f"""
+WITH {_FULL}, {_FULL_STANDINS},
+v AS (SELECT 'user_factors' AS part, f1 AS x FROM uf UNION ALL SELECT 'user_factors', f2 FROM uf
+      UNION ALL SELECT 'item_factors', f1 FROM qf UNION ALL SELECT 'item_factors', f2 FROM qf
+      UNION ALL SELECT 'user_bias', bias FROM f_ub UNION ALL SELECT 'item_bias', bias FROM f_ib)
+SELECT part, count(x) AS n_values, avg(x) AS mean, stddev_pop(x) AS sd_pop, min(x) AS min, max(x) AS max
+FROM v GROUP BY part
+"""
+
+BIAS_EXTREMES_SQL = f"""
+WITH {_FULL}, {_CATALOG_NAMES_CTE},
+e AS (SELECT 'best' AS "end", biz_key, bias, n FROM f_ib
+      QUALIFY row_number() OVER (ORDER BY bias DESC, biz_key) = 1
+      UNION ALL
+      SELECT 'worst', biz_key, bias, n FROM f_ib QUALIFY row_number() OVER (ORDER BY bias, biz_key) = 1)
+SELECT e."end", e.biz_key, names.name, e.bias, e.n AS n_ratings FROM e LEFT JOIN names USING (biz_key)
+"""
+
+FACTOR_PROJECTION_SQL = f"""
+WITH {_FULL}, {_FULL_STANDINS}, {_CATALOG_NAMES_CTE},
+top AS (SELECT * FROM qf ORDER BY n DESC, biz_key LIMIT 200)
+SELECT top.biz_key, names.name, top.n AS n_ratings, top.f1 AS x_value, top.f2 AS y_value
+FROM top LEFT JOIN names USING (biz_key)
+"""

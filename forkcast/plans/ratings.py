@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from forkcast.operators import catalog as cat_ops
 from forkcast.operators import pages as page_ops
 from forkcast.operators import ratings as ops
-from forkcast.plans.common import page_ratings, parsed_review_pages, review_pages
+from forkcast.plans.common import PAGE_RATINGS_CTE, page_ratings, parsed_review_pages, review_pages
 from forkcast.session import new_output_dir
 from forkcast.sources.tables import read_table, write_parquet
 
@@ -128,3 +128,33 @@ SELECT r.review_id, r.user_id, r.business_id, r.stars FROM ext_reviews r
 WHERE r.business_id IN (SELECT business_id FROM ext_businesses
                         WHERE coalesce(list_contains(categories, 'Restaurants'), false))
 """
+
+
+# Reference SQL (DuckDB) over the view raw_page_ratings (see forkcast.plans.common).
+
+ACTIVE_USER_RATINGS_SQL = f"""
+WITH {PAGE_RATINGS_CTE}
+SELECT user_key, biz_key, stars FROM r
+WHERE user_key IN (SELECT user_key FROM r GROUP BY user_key HAVING count(*) > 1)
+"""
+
+ACTIVE_ITEM_RATINGS_SQL = f"""
+WITH {PAGE_RATINGS_CTE}
+SELECT user_key, biz_key, stars FROM r
+WHERE biz_key IN (SELECT biz_key FROM r GROUP BY biz_key HAVING count(*) > 9)
+"""
+
+SUPPORT_FILTER_SQL = f"""
+WITH {PAGE_RATINGS_CTE}
+SELECT user_key, biz_key, stars FROM r
+WHERE user_key IN (SELECT user_key FROM r GROUP BY user_key HAVING count(*) > 1)
+  AND biz_key IN (SELECT biz_key FROM r GROUP BY biz_key HAVING count(*) > 9)
+"""
+
+WRITE_SUPPORT_SUBSETS_SQL = f"""
+WITH {PAGE_RATINGS_CTE},
+u AS (SELECT user_key, least(count(*), 11) AS uc FROM r GROUP BY user_key),
+b AS (SELECT biz_key, least(count(*), 11) AS bc FROM r GROUP BY biz_key)
+SELECT uc::INT AS user_cap, bc::INT AS item_cap, count(*) AS n_ratings
+FROM r JOIN u USING (user_key) JOIN b USING (biz_key) GROUP BY uc, bc
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from html import unescape
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -60,6 +61,9 @@ class _PageReader(HTMLParser):
         self.reviews: list[dict] = []
         self.pager_text: list[str] | None = None
         self._in_pager = 0
+        self._open_roles = {"author": 0, "review": 0, "pager": 0}
+        self.attr_tags = frozenset({sel.author_tag, sel.review_tag, sel.user_link_tag, sel.anonymous_tag,
+                                    sel.rating_tag, sel.pager_tag})
 
     @staticmethod
     def _classes(attrs) -> set[str]:
@@ -69,7 +73,11 @@ class _PageReader(HTMLParser):
         return set()
 
     def _open(self, role: str) -> bool:
-        return any(r == role for _, r in self.stack)
+        return self._open_roles[role] > 0
+
+    @property
+    def wants_text(self) -> bool:
+        return self._in_pager > 0 and self.pager_text is not None
 
     def handle_starttag(self, tag, attrs):
         sel = self.sel
@@ -98,6 +106,8 @@ class _PageReader(HTMLParser):
                 block["title"] = dict(attrs).get("title")
         if tag not in _VOID:
             self.stack.append((tag, role))
+            if role is not None:
+                self._open_roles[role] += 1
             if role == "pager":
                 self._in_pager += 1
 
@@ -108,6 +118,8 @@ class _PageReader(HTMLParser):
 
     def _pop(self):
         _, role = self.stack.pop()
+        if role is not None:
+            self._open_roles[role] -= 1
         if role == "pager":
             self._in_pager -= 1
 
@@ -125,6 +137,74 @@ class _PageReader(HTMLParser):
             self.pager_text.append(data)
 
 
+_COMMENT = re.compile(r"<!--.*?(?:-->|\Z)", re.S)
+_TAG = re.compile(r"""<(/?)([a-zA-Z][^\t\n\r\f />\x00]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""")
+_ATTR = re.compile(r"""([^\t\n\r\f />=\x00][^\t\n\r\f />=\x00]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+_RAW_TEXT = ("script", "style")
+_RAW_END = {t: re.compile(r"</%s(?=[\s/>])" % t, re.I) for t in _RAW_TEXT}
+
+
+def _attrs(text: str) -> list[tuple[str, str | None]]:
+    out = []
+    for m in _ATTR.finditer(text):
+        name = m.group(1).lower()
+        if m.group(2) is not None:
+            value = m.group(2)
+        elif m.group(3) is not None:
+            value = m.group(3)
+        else:
+            value = m.group(4)
+        out.append((name, None if value is None else unescape(value)))
+    return out
+
+
+def _scan(html: str, reader: "_PageReader") -> None:
+    """Feed a page to a reader: a regular-expression tag scan with the same
+    reading rules as the standard parser (comments dropped, script and style
+    content taken as raw text, entities decoded)."""
+    pos, n = 0, len(html)
+    while pos < n:
+        lt = html.find("<", pos)
+        if lt < 0:
+            if reader.wants_text:
+                reader.handle_data(unescape(html[pos:]))
+            return
+        if lt > pos and reader.wants_text:
+            reader.handle_data(unescape(html[pos:lt]))
+        if html.startswith("<!--", lt):
+            m = _COMMENT.match(html, lt)
+            pos = m.end()
+            continue
+        m = _TAG.match(html, lt)
+        if m is None:
+            if html.startswith("<!", lt) or html.startswith("<?", lt):
+                end = html.find(">", lt)
+                pos = n if end < 0 else end + 1
+            else:
+                if reader.wants_text:
+                    reader.handle_data("<")
+                pos = lt + 1
+            continue
+        closing, tag, rest = m.group(1), m.group(2).lower(), m.group(3)
+        pos = m.end()
+        if closing:
+            reader.handle_endtag(tag)
+            continue
+        self_closing = rest.rstrip().endswith("/")
+        attrs = _attrs(rest[:-1] if self_closing else rest) if tag in reader.attr_tags else []
+        if self_closing:
+            reader.handle_startendtag(tag, attrs)
+        else:
+            reader.handle_starttag(tag, attrs)
+            if tag in _RAW_TEXT:
+                end = _RAW_END[tag].search(html, pos)
+                if end is None:
+                    return
+                close = html.find(">", end.end())
+                pos = n if close < 0 else close + 1
+                reader.handle_endtag(tag)
+
+
 def user_key_from_href(href: str | None) -> str | None:
     """The text between the first and second '=' of a profile link."""
     if href is None:
@@ -162,15 +242,24 @@ def pager_count(text: str | None) -> int | None:
     return value if -(2**31) <= value < 2**31 else None
 
 
-def read_page(html: str | None, sel: PageSelectors = DEFAULT_SELECTORS, max_blocks: int = 20) -> dict:
-    """Parse one page into block counts, flags, pager count and ratings."""
-    reader = _PageReader(sel)
+def read_page(html: str | None, sel: PageSelectors = DEFAULT_SELECTORS, max_blocks: int = 20,
+              reader: str = "scan") -> dict:
+    """Parse one page into block counts, flags, pager count and ratings.
+
+    reader='scan' uses the fast tag scan; reader='parser' uses the standard
+    library's HTMLParser. Both apply the same reading rules.
+    """
+    page = _PageReader(sel)
     if html:
-        try:
-            reader.feed(html)
-            reader.close()
-        except Exception:  # malformed markup: whatever was read so far stands
-            pass
+        if reader == "scan":
+            _scan(html, page)
+        else:
+            try:
+                page.feed(html)
+                page.close()
+            except Exception:  # malformed markup: whatever was read so far stands
+                pass
+    reader = page
     authors, reviews = reader.authors, reader.reviews
     unknown = any(not a["has_link"] and not a["anonymous"] for a in authors)
     anonymous = any(a["anonymous"] for a in authors)
