@@ -138,6 +138,13 @@ def fit_hybrid(ratings: DataFrame, params: HybridParams | None = None, center: b
               seed=p.seed, checkpointInterval=p.checkpoint_interval, coldStartStrategy="drop")
     if p.num_blocks:
         als = als.setNumUserBlocks(p.num_blocks).setNumItemBlocks(p.num_blocks)
+    if train.isEmpty():
+        # Nothing to factorize: empty factor tables keep the model usable.
+        empty = "features array<float>"
+        uf = spark.createDataFrame([], f"{u} string, {empty}")
+        itf = spark.createDataFrame([], f"{i} string, {empty}")
+        model.item_factors, model.user_factors = itf, uf
+        return model
     fitted = als.fit(train)
     uf = (fitted.userFactors.join(users, F.col("id") == F.col("_uid")).select(u, "features")
           .checkpoint(eager=True))

@@ -105,8 +105,14 @@ def validation_curve_rank(spark: SparkSession, data_dir: str, ranks=SWEEP_RANKS)
     for rank in ranks:
         m = fit_hybrid(train, HybridParams(bias="stderr", rank=rank, reg_param=0.1, max_iter=10, seed=42))
         rows.append((rank, _ndcg10(m, train), _ndcg10(m, test)))
-    best = min(rows, key=lambda x: (x[2], x[0]))[0]
-    out = [(rk, tr, te, base_train, base_test, tr - base_train, te - base_test, rk == best) for rk, tr, te in rows]
+    scored = [x for x in rows if x[2] is not None]
+    best = min(scored, key=lambda x: (x[2], x[0]))[0] if scored else None
+
+    def gap(a, b):
+        return None if a is None or b is None else a - b
+
+    out = [(rk, tr, te, base_train, base_test, gap(tr, base_train), gap(te, base_test), rk == best)
+           for rk, tr, te in rows]
     return spark.createDataFrame(out, "rank int, train_loss double, test_loss double, base_train double, "
                                       "base_test double, gap_train double, gap_test double, is_best boolean")
 
