@@ -11,7 +11,7 @@ from forkcast.model.hybrid import HybridModel, HybridParams, fit_hybrid, side_ta
 from forkcast.operators import metrics as M
 from forkcast.operators import predict as P
 from forkcast.operators.ratings import apply_edits, filter_support
-from forkcast.plans.common import page_ratings
+from forkcast.plans.common import PAGE_RATINGS_CTE, page_ratings
 from forkcast.session import new_output_dir
 from forkcast.sources.tables import read_table, write_parquet
 
@@ -170,3 +170,17 @@ def retrain_with_edits(spark: SparkSession, data_dir: str, out_dir: str | None =
     model = fit_hybrid(filter_support(stored, 1, 9), PUBLISH_PARAMS)
     model.save(folder + "/model")
     return stored
+
+
+# Reference SQL (DuckDB) over the stored tables plus the view raw_page_ratings.
+
+RETRAIN_WITH_EDITS_SQL = f"""
+WITH {PAGE_RATINGS_CTE},
+e AS (SELECT DISTINCT edit_id, visitor_key, biz_key, stars, edited_at FROM rating_edits),
+w AS (SELECT visitor_key AS user_key, biz_key, stars FROM e
+      QUALIFY row_number() OVER (PARTITION BY visitor_key, biz_key ORDER BY edited_at DESC, edit_id DESC) = 1)
+SELECT user_key, biz_key, stars::INT AS stars, 'pages' AS source FROM r
+WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.user_key = r.user_key AND w.biz_key = r.biz_key)
+UNION ALL
+SELECT user_key, biz_key, stars::INT, 'edits' FROM w WHERE stars BETWEEN 1 AND 5
+"""

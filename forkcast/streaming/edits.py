@@ -105,3 +105,22 @@ def stream_edit_activity(spark: SparkSession, data_dir: str, out_dir: str | None
     q = activity_query(edit_stream(spark, source or stream_path(data_dir, "rating_edits")), out)
     q.awaitTermination()
     return edit_activity(spark, out)
+
+
+# Reference SQL (DuckDB): the batch results the streams must equal.
+
+STREAM_RATING_EDITS_SQL = """
+WITH e AS (SELECT DISTINCT edit_id, visitor_key, biz_key, stars, edited_at FROM rating_edits),
+w AS (SELECT * FROM e QUALIFY row_number() OVER (PARTITION BY visitor_key, biz_key
+                                                 ORDER BY edited_at DESC, edit_id DESC) = 1)
+SELECT visitor_key, biz_key, stars, edited_at, edit_id FROM w WHERE stars BETWEEN 1 AND 5
+"""
+
+STREAM_EDIT_ACTIVITY_SQL = """
+WITH e AS (SELECT DISTINCT edit_id, visitor_key, biz_key, stars, edited_at FROM rating_edits)
+SELECT time_bucket(INTERVAL 1 HOUR, edited_at) AS window_start, biz_key, count(DISTINCT edit_id) AS n_edits,
+       count(DISTINCT visitor_key) AS n_visitors,
+       count(*) FILTER (WHERE stars IS NULL OR stars NOT BETWEEN 1 AND 5) AS n_clears,
+       avg(stars) FILTER (WHERE stars BETWEEN 1 AND 5) AS mean_stars
+FROM e GROUP BY ALL
+"""

@@ -45,3 +45,11 @@ def stream_page_ratings(spark: SparkSession, data_dir: str, out_dir: str | None
     d = read_deltas(spark, deltas, "user_key string, biz_key string, stars int, n_seen bigint")
     return (d.groupBy("user_key", "biz_key")
             .agg(F.max("stars").cast("int").alias("stars"), F.sum("n_seen").cast("bigint").alias("n_seen")))
+
+
+# Reference SQL (DuckDB) over the view raw_page_ratings: the batch result.
+
+STREAM_PAGE_RATINGS_SQL = """
+SELECT user_key, biz_key, max(stars)::INT AS stars, count(*) AS n_seen FROM raw_page_ratings
+WHERE user_key IS NOT NULL GROUP BY user_key, biz_key
+"""
