@@ -101,3 +101,34 @@ SELECT count(*) AS n_total, count(*) FILTER (WHERE archived AND NOT complete) AS
        (SELECT count(*) FROM a WHERE biz_key NOT IN (SELECT biz_key FROM c)) AS n_archive_only
 FROM j
 """
+
+
+# Reference SQL (DuckDB) for the jobs that read pager counts, over a view
+# page_pagers (biz_key, page, num_pages, fetched_at, html, pager_count).
+
+_FIRST_PAGE_COUNTS = """
+pp AS (SELECT *, CASE WHEN page::INT = 0 THEN 1 ELSE page::INT END AS page_no FROM page_pagers),
+fc AS (SELECT biz_key, pager_count FROM pp WHERE page_no = 1
+       QUALIFY row_number() OVER (PARTITION BY biz_key ORDER BY fetched_at DESC, html) = 1)
+"""
+
+REPAIR_PAGE_ARCHIVE_SQL = f"""
+WITH {_FIRST_PAGE_COUNTS},
+k AS (SELECT * FROM pp QUALIFY row_number() OVER (PARTITION BY biz_key, page_no ORDER BY fetched_at DESC, html) = 1)
+SELECT k.biz_key, k.page_no, coalesce(k.num_pages, fc.pager_count) AS num_pages, k.fetched_at,
+       length(k.html)::INT AS html_length
+FROM k LEFT JOIN fc USING (biz_key)
+"""
+
+PLAN_PAGE_CRAWL_SQL = f"""
+WITH {_FIRST_PAGE_COUNTS},
+c AS (SELECT DISTINCT biz_key FROM biz_catalog),
+st AS (SELECT biz_key, max(page_no) AS last, max(num_pages) AS sc FROM pp GROUP BY biz_key),
+d AS (SELECT st.biz_key, st.last, coalesce(st.sc, fc.pager_count) AS declared
+      FROM st LEFT JOIN fc USING (biz_key) WHERE biz_key IN (SELECT biz_key FROM c)),
+todo AS (SELECT * FROM d WHERE declared > last)
+SELECT biz_key, 1 AS page, 0 AS "offset", true AS first_fetch FROM c WHERE biz_key NOT IN (SELECT biz_key FROM st)
+UNION ALL
+SELECT todo.biz_key, g.x::INT AS page, (20 * (g.x - 1))::INT AS "offset", false AS first_fetch
+FROM todo, generate_series((todo.last + 1)::BIGINT, todo.declared::BIGINT) g(x)
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forkcast.operators import catalog as ops
 from forkcast.operators.ratings import build_dictionary
-from forkcast.plans.common import catalog, catalog_records, page_ratings, raw_page_ratings
+from forkcast.plans.common import PAGE_RATINGS_CTE, catalog, catalog_records, page_ratings, raw_page_ratings
 from forkcast.session import new_output_dir
 from forkcast.sources.postal_html import found_codes
 from forkcast.sources.tables import read_table, write_parquet
@@ -158,3 +158,43 @@ SELECT location, (last_page + 1)::INT AS next_page, (50 * (last_page + 1))::INT
        n_fetched::BIGINT AS n_fetched
 FROM loc WHERE last_size = 50
 """
+
+
+# Reference SQL (DuckDB) over the stored tables plus the view raw_page_ratings.
+
+CATALOG_COVERAGE_SQL = """
+WITH c AS (SELECT DISTINCT biz_key FROM biz_catalog), r AS (SELECT DISTINCT biz_key FROM raw_page_ratings)
+SELECT (SELECT count(*) FROM c) AS n_catalog, (SELECT count(*) FROM r) AS n_rated,
+       (SELECT count(*) FROM c JOIN r USING (biz_key)) AS n_both,
+       (SELECT count(*) FROM r WHERE biz_key NOT IN (SELECT biz_key FROM c)) AS n_rated_only,
+       (SELECT count(*) FROM c WHERE biz_key NOT IN (SELECT biz_key FROM r)) AS n_catalog_only
+"""
+
+CATALOG_MODEL_IDS_SQL = f"""
+WITH {PAGE_RATINGS_CTE},
+ids AS (SELECT biz_key, (row_number() OVER (ORDER BY count(*) DESC, biz_key) - 1)::INT AS item_id
+        FROM r GROUP BY biz_key),
+cat AS (SELECT * FROM biz_catalog
+        QUALIFY row_number() OVER (PARTITION BY biz_key ORDER BY fetched_at DESC, review_count DESC, url) = 1)
+SELECT cat.biz_key, ids.item_id, cat.name, cat.location.city AS city, cat.rating FROM cat JOIN ids USING (biz_key)
+"""
+
+INGEST_SEARCH_CATALOG_SQL = """
+WITH ok AS (SELECT location, page, fetched_at, json_extract(body, '$.businesses') AS biz FROM search_responses
+            WHERE status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+              AND json_type(body, '$.businesses') = 'ARRAY'),
+e AS (SELECT location, page, fetched_at, pos, json_extract(biz, '$[' || pos || ']') AS b
+      FROM ok, range(json_array_length(biz)::BIGINT) t(pos)),
+c AS (SELECT *, json_extract_string(b, '$.id') AS id FROM e),
+k AS (SELECT * FROM c WHERE id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, location, page, pos) = 1)
+SELECT id AS biz_key, json_extract_string(b, '$.name') AS name, json_extract_string(b, '$.url') AS url,
+       json_extract_string(b, '$.rating')::DOUBLE AS rating,
+       json_extract_string(b, '$.review_count')::BIGINT AS review_count,
+       json_extract_string(b, '$.location.city') AS city, json_extract_string(b, '$.location.state') AS state,
+       json_extract_string(b, '$.location.zip_code') AS zip_code,
+       CASE WHEN json_type(b, '$.categories') = 'ARRAY' THEN json_array_length(b, '$.categories') ELSE 0 END::INT
+         AS n_categories,
+       location AS source_location, fetched_at
+FROM k WHERE id NOT IN (SELECT biz_key FROM biz_catalog)
+"""

@@ -167,3 +167,49 @@ SELECT count(*) FILTER (WHERE conc) AS n_concordant, count(*) FILTER (WHERE NOT
        CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE conc))::DOUBLE / count(*) END AS fcp
 FROM pairs
 """
+
+_NDCG10_OF = """
+{name}_d AS (SELECT user_key, stars,
+             row_number() OVER (PARTITION BY user_key ORDER BY prediction DESC, biz_key) AS pr,
+             row_number() OVER (PARTITION BY user_key ORDER BY stars DESC, biz_key) AS ir FROM {src}),
+{name}_u AS (SELECT user_key, sum(CASE WHEN pr <= 10 THEN stars / log2(1 + pr) ELSE 0 END)
+                             / sum(CASE WHEN ir <= 10 THEN stars / log2(1 + ir) ELSE 0 END) AS ndcg
+             FROM {name}_d GROUP BY user_key)
+"""
+
+BASELINE_BIAS_ROWS_SQL = f"""
+WITH {PAGE_RATINGS_CTE}, {SPLIT_CTE}, {stderr_bias_ctes("train", "t_", 0.0, 0.0)},
+ptr AS (SELECT s.user_key, s.biz_key, s.stars, m.mu + i.bias + u.bias AS prediction
+        FROM train s JOIN t_ib i USING (biz_key) JOIN t_ub u USING (user_key), t_mu m),
+pte AS (SELECT s.user_key, s.biz_key, s.stars, m.mu + i.bias + u.bias AS prediction
+        FROM test s JOIN t_ib i USING (biz_key) JOIN t_ub u USING (user_key), t_mu m),
+{_NDCG10_OF.format(name="a", src="ptr")}, {_NDCG10_OF.format(name="b", src="pte")}
+SELECT 'bias' AS baseline, 'train' AS part, count(*) AS n, sqrt(avg((prediction - stars) ^ 2)) AS rmse,
+       1 - (SELECT avg(ndcg) FROM a_u) AS ndcg10_loss FROM ptr
+UNION ALL
+SELECT 'bias', 'test', count(*), sqrt(avg((prediction - stars) ^ 2)), 1 - (SELECT avg(ndcg) FROM b_u) FROM pte
+"""
+
+CROSS_VALIDATE_SQL = f"""
+WITH {PAGE_RATINGS_CTE},
+fr AS (SELECT *, floor(5 * CAST(('0x' || substr(md5(concat_ws(':', 7, user_key, biz_key)), 1, 8)) AS BIGINT)
+                      / 4294967296.0)::INT AS fold FROM r),
+tr AS (SELECT f.f AS target, fr.* FROM fr, range(5) f(f) WHERE fr.fold <> f.f),
+mu AS (SELECT target, avg(stars::DOUBLE) AS mu FROM tr GROUP BY target),
+ib AS (SELECT target, biz_key, avg(d) / (1 + (0.5 + coalesce(stddev_samp(d), 2147483647.0)) / sqrt(count(*))) AS bias
+       FROM (SELECT tr.target, biz_key, stars - mu AS d FROM tr JOIN mu USING (target)) GROUP BY target, biz_key),
+ub AS (SELECT target, user_key,
+              avg(d) / (1 + (0.5 + coalesce(stddev_samp(d), 2147483647.0)) / sqrt(count(*))) AS bias
+       FROM (SELECT tr.target, user_key, stars - mu - ib.bias AS d
+             FROM tr JOIN mu USING (target) JOIN ib USING (target, biz_key)) GROUP BY target, user_key),
+p AS (SELECT fr.fold, fr.user_key, fr.biz_key, fr.stars, mu.mu + ib.bias + ub.bias AS prediction
+      FROM fr JOIN mu ON mu.target = fr.fold JOIN ib ON ib.target = fr.fold AND ib.biz_key = fr.biz_key
+      JOIN ub ON ub.target = fr.fold AND ub.user_key = fr.user_key),
+pairs AS (SELECT a.fold, a.prediction > b.prediction AS conc FROM p a JOIN p b
+          ON a.fold = b.fold AND a.user_key = b.user_key AND a.stars > b.stars),
+fcp AS (SELECT fold, (count(*) FILTER (WHERE conc))::DOUBLE / count(*) AS fcp FROM pairs GROUP BY fold),
+n AS (SELECT fold, count(*) AS n_all FROM fr GROUP BY fold)
+SELECT p.fold, count(*) AS n_scored, any_value(n.n_all) - count(*) AS n_dropped,
+       sqrt(avg((prediction - stars) ^ 2)) AS rmse, avg(abs(prediction - stars)) AS mae, any_value(fcp.fcp) AS fcp
+FROM p JOIN n USING (fold) LEFT JOIN fcp USING (fold) GROUP BY p.fold
+"""

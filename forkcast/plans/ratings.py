@@ -158,3 +158,21 @@ b AS (SELECT biz_key, least(count(*), 11) AS bc FROM r GROUP BY biz_key)
 SELECT uc::INT AS user_cap, bc::INT AS item_cap, count(*) AS n_ratings
 FROM r JOIN u USING (user_key) JOIN b USING (biz_key) GROUP BY uc, bc
 """
+
+BUILD_PAGE_RATINGS_SQL = f"""
+WITH {PAGE_RATINGS_CTE},
+u AS (SELECT user_key, (row_number() OVER (ORDER BY count(*) DESC, user_key) - 1)::INT AS user_id
+      FROM r GROUP BY user_key),
+i AS (SELECT biz_key, (row_number() OVER (ORDER BY count(*) DESC, biz_key) - 1)::INT AS item_id
+      FROM r GROUP BY biz_key)
+SELECT u.user_id, i.item_id, r.stars::TINYINT AS rating FROM r JOIN u USING (user_key) JOIN i USING (biz_key)
+"""
+
+BUILD_REVIEW_RATINGS_SQL = f"""
+WITH k AS ({RESTAURANT_REVIEWS_SQL}),
+u AS (SELECT user_id, (row_number() OVER (ORDER BY count(*) DESC, user_id) - 1)::INT AS uid FROM k GROUP BY user_id),
+i AS (SELECT business_id, (row_number() OVER (ORDER BY count(*) DESC, business_id) - 1)::INT AS iid
+      FROM k GROUP BY business_id)
+SELECT k.review_id, u.uid AS user_id, i.iid AS item_id, k.stars::TINYINT AS rating
+FROM k JOIN u USING (user_id) JOIN i USING (business_id)
+"""
