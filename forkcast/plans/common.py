@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from forkcast.operators.catalog import dedup_catalog
 from forkcast.operators.pages import extract_ratings, parsed_pages, reduce_ratings
+from forkcast.session import shared_dir
 from forkcast.sources.tables import read_table
 
 
@@ -27,8 +28,15 @@ def raw_page_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """R: (user_key, biz_key, stars), one row per pair with the highest stars."""
-    return reduce_ratings(raw_page_ratings(spark, data_dir))
+    """R: (user_key, biz_key, stars), one row per pair with the highest stars.
+
+    Most jobs use R several times (global mean, item side, user side), and
+    each use would otherwise re-read and re-parse the pages. R is a small
+    table next to the html, so it is checkpointed once into the shared
+    checkpoint folder and every later stage reads it from there.
+    """
+    shared_dir(spark)
+    return reduce_ratings(raw_page_ratings(spark, data_dir)).checkpoint(eager=True)
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
