@@ -12,7 +12,7 @@ session's shared checkpoint folder.
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +53,6 @@ class HybridModel:
     user_bias: DataFrame                  # user key, n_ratings, bias
     item_factors: DataFrame | None = None  # item key, features array<float>
     user_factors: DataFrame | None = None  # user key, features array<float>
-    extra: dict = field(default_factory=dict)
 
     def predict(self, pairs: DataFrame, unknown: str = "drop") -> DataFrame:
         """mu + b_i + b_u (+ p . q); rows whose user or item is unknown are
