@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def error_summary(pred: DataFrame, rating_col: str = "stars", pred_col: str = "prediction") -> DataFrame:
-    """One row: n, mae and rmse."""
+def error_summary(pred: DataFrame, rating_col: str = "stars", pred_col: str = "prediction",
+                  by: list[str] | None = None) -> DataFrame:
+    """n, mae and rmse: one row, or one per value of the ``by`` columns."""
     e = F.col(pred_col) - F.col(rating_col).cast("double")
-    return pred.agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(e)).alias("mae"),
-                    F.sqrt(F.avg(e * e)).alias("rmse"))
+    return pred.groupBy(*(by or [])).agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(e)).alias("mae"),
+                                         F.sqrt(F.avg(e * e)).alias("rmse"))
 
 
 def prediction_summary(pred: DataFrame, rating_col: str = "stars", pred_col: str = "prediction") -> DataFrame:
@@ -30,19 +31,21 @@ def prediction_summary(pred: DataFrame, rating_col: str = "stars", pred_col: str
 
 
 def concordant_pairs(pred: DataFrame, user_col: str = "user_key", rating_col: str = "stars",
-                     pred_col: str = "prediction", levels=(1, 2, 3, 4, 5)) -> DataFrame:
+                     pred_col: str = "prediction", levels=(1, 2, 3, 4, 5), by: list[str] | None = None) -> DataFrame:
     """Concordant and discordant pair counts, summed over users, and fcp.
 
     A pair of one user's rows with different ratings is concordant when the
     higher-rated row has the strictly higher prediction, discordant otherwise.
     Rows are grouped by (user, prediction) with a count per rating level;
     running counts of strictly lower predictions give the concordant pairs,
-    and discordant = pairs with different ratings - concordant.
+    and discordant = pairs with different ratings - concordant. ``by``
+    gives one row per value of those columns (for example per fold).
     """
+    by = list(by or [])
     r = F.col(rating_col)
-    grouped = (pred.groupBy(user_col, pred_col)
+    grouped = (pred.groupBy(*by, user_col, pred_col)
                .agg(*[F.count_if(r == lv).alias(f"c{lv}") for lv in levels]))
-    w = Window.partitionBy(user_col).orderBy(pred_col).rowsBetween(Window.unboundedPreceding, -1)
+    w = Window.partitionBy(*by, user_col).orderBy(pred_col).rowsBetween(Window.unboundedPreceding, -1)
     for lv in levels:
         grouped = grouped.withColumn(f"l{lv}", F.coalesce(F.sum(f"c{lv}").over(w), F.lit(0)))
     conc_terms = []
@@ -51,16 +54,17 @@ def concordant_pairs(pred: DataFrame, user_col: str = "user_key", rating_col: st
         if lower:
             conc_terms.append(F.col(f"c{lv}") * reduce(lambda a, b: a + b, lower))
     conc = reduce(lambda a, b: a + b, conc_terms)
-    per_user = (grouped.groupBy(user_col)
+    per_user = (grouped.groupBy(*by, user_col)
                 .agg(F.sum(conc).alias("conc"),
                      *[F.sum(f"c{lv}").alias(f"n{lv}") for lv in levels]))
     n = reduce(lambda a, b: a + b, [F.col(f"n{lv}") for lv in levels])
     sq = reduce(lambda a, b: a + b, [F.col(f"n{lv}") * F.col(f"n{lv}") for lv in levels])
     per_user = per_user.withColumn("diff_pairs", (n * n - sq) / 2)
-    totals = per_user.agg(F.sum("conc").cast("bigint").alias("n_concordant"),
-                          (F.sum("diff_pairs") - F.sum("conc")).cast("bigint").alias("n_discordant"))
+    totals = per_user.groupBy(*by).agg(F.sum("conc").cast("bigint").alias("n_concordant"),
+                                       (F.sum("diff_pairs") - F.sum("conc")).cast("bigint").alias("n_discordant"))
     total = F.col("n_concordant") + F.col("n_discordant")
     return totals.select(
+        *by,
         F.coalesce("n_concordant", F.lit(0).cast("bigint")).alias("n_concordant"),
         F.coalesce("n_discordant", F.lit(0).cast("bigint")).alias("n_discordant"),
         F.when(F.coalesce(total, F.lit(0)) > 0, F.col("n_concordant") / total).alias("fcp"))

@@ -7,14 +7,16 @@ The metric jobs score the bias-only model's held-out predictions (see
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forkcast.functions.columns import stderr_shrunk
 from forkcast.operators import bias as B
 from forkcast.operators import metrics as M
 from forkcast.operators import predict as P
-from forkcast.plans.common import page_ratings
-from forkcast.plans.common import PAGE_RATINGS_CTE, SPLIT_CTE, stderr_bias_ctes
+from forkcast.plans.common import PAGE_RATINGS_CTE, SPLIT_CTE, page_ratings, stderr_bias_ctes
 from forkcast.plans.models import BIAS_PREDICTIONS_CTE, holdout_fit, predict_bias_only
 
 
@@ -87,24 +89,36 @@ def baseline_report(spark: SparkSession, data_dir: str, seed=42) -> DataFrame:
 
 
 def cross_validate(spark: SparkSession, data_dir: str, folds: int = 5, seed=7, damping: float = 0.5) -> DataFrame:
-    """Per fold: bias model fitted on the other folds, scored on this one."""
-    r = P.fold_column(page_ratings(spark, data_dir), folds, seed).cache()
-    out = None
-    for f in range(folds):
-        fit = r.where(F.col("fold") != f)
-        held = r.where(F.col("fold") == f)
-        stats = B.rating_stats(fit)
-        ib = B.item_bias_stderr(fit, stats, damping)
-        ub = B.user_bias_stderr(fit, stats, ib, damping)
-        pred = P.predict_bias(held, stats, ib, ub, "drop")
-        err = M.error_summary(pred)
-        fcp = M.concordant_pairs(pred).select("fcp")
-        n_held = held.agg(F.count(F.lit(1)).alias("_h"))
-        row = (err.crossJoin(fcp).crossJoin(n_held)
-               .select(F.lit(f).cast("int").alias("fold"), F.col("n").alias("n_scored"),
-                       (F.col("_h") - F.col("n")).alias("n_dropped"), "rmse", "mae", "fcp"))
-        out = row if out is None else out.unionByName(row)
-    return out
+    """Per fold: stderr bias model fitted on the other folds, scored on this one.
+
+    All folds are fitted in one pass: each rating is copied to the folds it
+    trains (folds - 1 copies), so the mean and both bias sides are grouped
+    aggregates keyed by (fold, key) instead of one fit per fold.
+    """
+    r = P.fold_column(page_ratings(spark, data_dir), folds, seed).checkpoint(eager=True)
+    others = F.filter(F.array(*[F.lit(f) for f in range(folds)]), lambda g: g != F.col("fold"))
+    train = r.select("user_key", "biz_key", "stars", F.explode(others).alias("target"))
+    mu = train.groupBy("target").agg(F.avg(F.col("stars").cast("double")).alias("mu"))
+    t = train.join(F.broadcast(mu), "target")
+    shrink = functools.partial(stderr_shrunk, damping=damping)
+    d_item = F.col("stars") - F.col("mu")
+    ib = (t.groupBy("target", "biz_key")
+          .agg(F.count(F.lit(1)).alias("n"), F.avg(d_item).alias("m"), F.stddev_samp(d_item).alias("s"))
+          .select("target", "biz_key", shrink(F.col("m"), F.col("s"), F.col("n")).alias("b_i")))
+    d_user = F.col("stars") - F.col("mu") - F.col("b_i")
+    ub = (t.join(ib, ["target", "biz_key"])
+          .groupBy("target", "user_key")
+          .agg(F.count(F.lit(1)).alias("n"), F.avg(d_user).alias("m"), F.stddev_samp(d_user).alias("s"))
+          .select("target", "user_key", shrink(F.col("m"), F.col("s"), F.col("n")).alias("b_u")))
+    held = r.withColumnRenamed("fold", "target")
+    pred = (held.join(F.broadcast(mu), "target").join(ib, ["target", "biz_key"]).join(ub, ["target", "user_key"])
+            .withColumn("prediction", F.col("mu") + F.col("b_i") + F.col("b_u")))
+    err = M.error_summary(pred, by=["target"])
+    fcp = M.concordant_pairs(pred, by=["target"]).select("target", "fcp")
+    n_all = held.groupBy("target").agg(F.count(F.lit(1)).alias("_all"))
+    return (n_all.join(err, "target", "left").join(fcp, "target", "left")
+            .select(F.col("target").cast("int").alias("fold"), F.coalesce("n", F.lit(0)).alias("n_scored"),
+                    (F.col("_all") - F.coalesce("n", F.lit(0))).alias("n_dropped"), "rmse", "mae", "fcp"))
 
 
 # Reference SQL (DuckDB) over the view raw_page_ratings (see forkcast.plans.common).
