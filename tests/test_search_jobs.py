@@ -68,3 +68,30 @@ def test_validation_curve_shape(spark, sf_dir, job):
     assert [r["rank"] for r in rows] == [1, 5]
     assert sum(r["is_best"] for r in rows) == 1
     assert len({r["base_test"] for r in rows}) == 1
+
+
+def test_damping_grid_matches_separate_fits(spark, sf_dir):
+    """The shared-aggregation grid equals plain per-point fits (two points, one fold)."""
+    from pyspark.sql import functions as F
+
+    from forkcast.functions.columns import split_hash
+    from forkcast.operators import bias as B
+    from forkcast.operators import metrics as M
+    from forkcast.operators import predict as P
+    from forkcast.operators.ratings import filter_support
+    from forkcast.plans.common import page_ratings
+    r = filter_support(page_ratings(spark, sf_dir), 9, 9)
+    r = (r.withColumn("_h", split_hash(42, "user_key", "biz_key"))
+         .withColumn("fold", F.floor(5 * split_hash(7, "user_key", "biz_key")).cast("int")))
+    rest = r.where("_h < 0.8")
+    fit, held = rest.where("fold <> 2"), rest.where("fold = 2")
+    grid = Tr.grid_losses(fit.withColumn("target", F.lit(2)), held.withColumn("target", F.lit(2)), "target", [2],
+                          grid=(0.25, 1.0))
+    got = {(x["item_damping"], x["user_damping"]): x["loss"] for x in grid.collect()}
+    for di, du in ((0.25, 1.0), (1.0, 0.25)):
+        stats = B.rating_stats(fit)
+        ib = B.item_bias_stderr(fit, stats, di)
+        ub = B.user_bias_stderr(fit, stats, ib, du)
+        pred = P.predict_bias(held, stats, ib, ub, unknown="zero")
+        want = M.ndcg_loss(pred, k=10).first()["loss"]
+        assert got[(di, du)] == pytest.approx(want, abs=1e-12)
