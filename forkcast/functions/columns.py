@@ -58,3 +58,36 @@ def stderr_shrunk(mean_d: Column, sd_d: Column, n: Column, damping: float) -> Co
 def is_star_rating(stars: Column) -> Column:
     """True for a rating of 1 to 5, False otherwise (NULL included)."""
     return F.coalesce(stars.between(1, 5), F.lit(False))
+
+
+def pick_first(df, keys: list[str], order: list[tuple[str, str]]):
+    """One row per key: the first by ``order`` [(column, 'asc' | 'desc'), ...].
+
+    Built from grouped aggregations (max or min of a struct) that combine
+    map-side, and a join back that adaptive execution can split, instead of
+    a window: a key holding a large share of the rows never sits in one
+    task. Rows that tie on every ordering column are resolved by comparing
+    the whole rows, so the choice is deterministic. NULLs order as in SQL
+    (first when ascending, last when descending).
+    """
+    runs: list[tuple[str, list[str]]] = []
+    for col, direction in order:
+        if runs and runs[-1][0] == direction:
+            runs[-1][1].append(col)
+        else:
+            runs.append((direction, [col]))
+    cur = df
+    cols = df.columns
+    for i, (direction, run) in enumerate(runs):
+        agg = F.max if direction == "desc" else F.min
+        if i == len(runs) - 1:
+            rank_key = F.struct(*[F.col(c) for c in run]).alias("k")
+            payload = F.struct(*[F.col(c) for c in cols]).alias("p")
+            picked = cur.groupBy(*keys).agg(agg(F.struct(rank_key, payload)).alias("_x"))
+            return picked.select("_x.p.*")
+        best = cur.groupBy(*keys).agg(agg(F.struct(*[F.col(c) for c in run])).alias("_best"))
+        cur = cur.join(best, keys)
+        for c in run:
+            cur = cur.where(F.col(c).eqNullSafe(F.col("_best")[c]))
+        cur = cur.drop("_best")
+    return cur

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from forkcast.functions.columns import pick_first
+
 CATEGORY = T.StructType([T.StructField("alias", T.StringType()), T.StructField("title", T.StringType())])
 LOCATION = T.StructType([
     T.StructField("address1", T.StringType()), T.StructField("address2", T.StringType()),
@@ -38,12 +40,9 @@ SEARCH_BODY = T.StructType([
 def dedup_catalog(catalog: DataFrame) -> DataFrame:
     """One record per business key: the latest fetch, ties by larger
     review_count, then smaller url; with the number of copies seen."""
-    w = Window.partitionBy("biz_key").orderBy(F.col("fetched_at").desc(), F.col("review_count").desc(),
-                                              F.col("url").asc())
-    wk = Window.partitionBy("biz_key")
-    return (catalog.withColumn("_rn", F.row_number().over(w))
-            .withColumn("n_copies", F.count(F.lit(1)).over(wk))
-            .where(F.col("_rn") == 1).drop("_rn"))
+    first = pick_first(catalog, ["biz_key"], [("fetched_at", "desc"), ("review_count", "desc"), ("url", "asc")])
+    copies = catalog.groupBy("biz_key").agg(F.count(F.lit(1)).alias("n_copies"))
+    return first.join(copies, "biz_key")
 
 
 def flat_catalog(deduped: DataFrame) -> DataFrame:
@@ -93,10 +92,10 @@ def new_catalog_records(responses: DataFrame, known: DataFrame) -> DataFrame:
     then page, then array position. Known keys are removed with an anti
     join instead of a collected list.
     """
-    cand = response_candidates(responses).where(F.col("b.id").isNotNull())
-    w = Window.partitionBy("b.id").orderBy(F.col("fetched_at").desc(), F.col("location").asc(),
-                                           F.col("page").asc(), F.col("pos").asc())
-    chosen = cand.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    cand = (response_candidates(responses).where(F.col("b.id").isNotNull())
+            .withColumn("_id", F.col("b.id")))
+    chosen = pick_first(cand, ["_id"], [("fetched_at", "desc"), ("location", "asc"), ("page", "asc"),
+                                        ("pos", "asc")])
     records = chosen.select(
         F.col("b.id").alias("biz_key"), F.col("b.name").alias("name"), F.col("b.url").alias("url"),
         F.col("b.image_url").alias("image_url"), F.col("b.rating").alias("rating"),

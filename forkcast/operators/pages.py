@@ -10,10 +10,10 @@ pages never lands in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forkcast.functions.columns import one_based_page
+from forkcast.functions.columns import one_based_page, pick_first
 from forkcast.sources.review_html import DEFAULT_SELECTORS, PageSelectors, parse_pages
 
 
@@ -83,8 +83,7 @@ def first_page_counts(pages: DataFrame, sel: PageSelectors = DEFAULT_SELECTORS)
     Only first pages are parsed, which keeps the Python work small.
     """
     firsts = pages.where(one_based_page("page") == 1).select("biz_key", "fetched_at", "html")
-    w = Window.partitionBy("biz_key").orderBy(F.col("fetched_at").desc(), F.col("html").asc())
-    latest = firsts.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    latest = pick_first(firsts, ["biz_key"], [("fetched_at", "desc"), ("html", "asc")])
     return parse_pages(latest, sel=sel).select("biz_key", "pager_count")
 
 
@@ -96,8 +95,7 @@ def repair_archive(pages: DataFrame, sel: PageSelectors = DEFAULT_SELECTORS) ->
     Running it on its own output changes nothing.
     """
     p = pages.withColumn("page_no", one_based_page("page"))
-    w = Window.partitionBy("biz_key", "page_no").orderBy(F.col("fetched_at").desc(), F.col("html").asc())
-    kept = p.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    kept = pick_first(p, ["biz_key", "page_no"], [("fetched_at", "desc"), ("html", "asc")])
     counts = first_page_counts(pages, sel)
     return (kept.join(counts, "biz_key", "left")
             .withColumn("num_pages", F.coalesce(F.col("num_pages"), F.col("pager_count")))
