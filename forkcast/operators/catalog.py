@@ -144,20 +144,37 @@ def region_code_rows(area_codes: DataFrame) -> DataFrame:
             .select("area", "zip_code", (F.col("pos") + 1).cast("int").alias("position")))
 
 
-def canonical_values(df: DataFrame, column: str) -> DataFrame:
+def canonical_values(df: DataFrame, column: str, max_edits: int = 2, min_ratio: int = 3) -> DataFrame:
     """A replacement table for spelling variants of one column.
 
-    Variants are values equal after lower-casing and dropping everything but
-    letters and digits; each maps to its most frequent variant (ties by the
-    smaller value). Returns (value, canonical) for values that change.
+    First, values equal after lower-casing and dropping everything but
+    letters and digits are one variant group, named by its most frequent
+    spelling (ties by the smaller value). Then a group whose normalized form
+    is within ``max_edits`` edits of a group at least ``min_ratio`` times as
+    frequent joins that group. Candidates are paired by an equi-join on the
+    first letter, never by a cross join. Returns (value, canonical) for the
+    values that change.
     """
     counts = (df.where(F.col(column).isNotNull())
               .groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
               .withColumn("norm", F.regexp_replace(F.lower("value"), r"[^\p{L}\p{N}]", "")))
     w = Window.partitionBy("norm").orderBy(F.col("n").desc(), F.col("value").asc())
-    best = (counts.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-            .select("norm", F.col("value").alias("canonical")))
-    return (counts.join(best, "norm").where(F.col("value") != F.col("canonical"))
+    groups = (counts.withColumn("_rn", F.row_number().over(w))
+              .groupBy("norm")
+              .agg(F.sum("n").alias("gn"), F.min(F.when(F.col("_rn") == 1, F.col("value"))).alias("name")))
+    a = groups.select(F.col("norm").alias("a_norm"), F.col("gn").alias("a_n"), F.substring("norm", 1, 1).alias("_b"))
+    b = groups.select(F.col("norm").alias("b_norm"), F.col("gn").alias("b_n"), F.col("name").alias("b_name"),
+                      F.substring("norm", 1, 1).alias("_b"))
+    near = (a.join(b, "_b")
+            .where((F.col("a_norm") != F.col("b_norm")) & (F.length("a_norm") >= 4)
+                   & (F.col("b_n") >= F.lit(min_ratio) * F.col("a_n"))
+                   & (F.levenshtein("a_norm", "b_norm") <= max_edits)))
+    wn = Window.partitionBy("a_norm").orderBy(F.col("b_n").desc(), F.col("b_name").asc())
+    merged = (near.withColumn("_rn", F.row_number().over(wn)).where(F.col("_rn") == 1)
+              .select(F.col("a_norm").alias("norm"), F.col("b_name").alias("_target")))
+    names = (groups.join(merged, "norm", "left")
+             .select("norm", F.coalesce("_target", "name").alias("canonical")))
+    return (counts.join(names, "norm").where(F.col("value") != F.col("canonical"))
             .select("value", "canonical"))
 
 

@@ -140,3 +140,16 @@ def test_closed_form_calibration_equals_window(spark):
     assert closed.keys() == window.keys()
     for k in closed:
         assert closed[k] == pytest.approx(window[k], abs=1e-9)
+
+
+def test_canonical_values_merge_variants_and_typos(spark):
+    from forkcast.operators.catalog import canonical_values, replace_values
+    # Made-up city spellings: case, spacing, punctuation and one-letter typos.
+    cities = ["Lake Town"] * 6 + ["lake town", "Lake Town ", "Lake Twon", "Laketown,"] + ["Oakvale"] * 3 + ["Oakvle"]
+    df = spark.createDataFrame([(c, i) for i, c in enumerate(cities)], "city string, id int")
+    m = {r["value"]: r["canonical"] for r in canonical_values(df, "city").collect()}
+    assert m == {"lake town": "Lake Town", "Lake Town ": "Lake Town", "Lake Twon": "Lake Town",
+                 "Laketown,": "Lake Town", "Oakvle": "Oakvale"}
+    fixed = replace_values(df, "city", canonical_values(df, "city"))
+    assert {r["city"] for r in fixed.collect()} == {"Lake Town", "Oakvale"}
+    assert fixed.columns == ["city", "id"] or set(fixed.columns) == {"city", "id"}
