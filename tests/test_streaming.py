@@ -62,3 +62,16 @@ def test_retrain_merge_matches_sql(spark, sf_dir, odd_dir):
         _check(merged, pages_con(d), RETRAIN_WITH_EDITS_SQL)
         twice = apply_edits(merged.drop("source"), edits)
         assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, merged.collect()))
+
+
+def test_sink_ignores_uncommitted_attempts_and_skips_replays(spark, tmp_path):
+    from forkcast.streaming.sink import read_deltas, write_batch
+    root = str(tmp_path / "deltas")
+    df = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    assert write_batch(df, root, 0)
+    assert not write_batch(df, root, 0)
+    partial = tmp_path / "deltas" / "batch_id=1" / "attempt=zzzz"
+    partial.mkdir(parents=True)
+    pq.write_table(df.toPandas().pipe(__import__("pyarrow").Table.from_pandas), str(partial / "part-0.parquet"))
+    got = read_deltas(spark, root, "k string, v int")
+    assert sorted((r["k"], r["v"], r["batch_id"]) for r in got.collect()) == [("a", 1, 0), ("b", 2, 0)]
