@@ -82,7 +82,10 @@ def first_page_counts(pages: DataFrame, sel: PageSelectors = DEFAULT_SELECTORS)
 
     Only first pages are parsed, which keeps the Python work small.
     """
-    firsts = pages.where(one_based_page("page") == 1).select("biz_key", "fetched_at", "html")
+    # The range test on the stored column reaches the Parquet scan; the exact test follows.
+    near_first = (F.col("page") > -1) & (F.col("page") < 2)
+    firsts = (pages.where(near_first).where(one_based_page("page") == 1)
+              .select("biz_key", "fetched_at", "html"))
     latest = pick_first(firsts, ["biz_key"], [("fetched_at", "desc"), ("html", "asc")])
     return parse_pages(latest, sel=sel).select("biz_key", "pager_count")
 
