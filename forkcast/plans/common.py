@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from forkcast.operators.catalog import dedup_catalog
 from forkcast.operators.pages import extract_ratings, parsed_pages, reduce_ratings
-from forkcast.session import shared_dir
+from forkcast.session import table_path
+from forkcast.sources.derived import materialize
 from forkcast.sources.tables import read_table
 
 
@@ -30,13 +31,13 @@ def raw_page_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """R: (user_key, biz_key, stars), one row per pair with the highest stars.
 
-    Most jobs use R several times (global mean, item side, user side), and
-    each use would otherwise re-read and re-parse the pages. R is a small
-    table next to the html, so it is checkpointed once into the shared
-    checkpoint folder and every later stage reads it from there.
+    Almost every model, evaluation and visitor job starts from R, and R
+    needs a read of every stored page. It is kept as a derived table in the
+    shared folder, keyed by the page files' fingerprint, so the pages are
+    parsed once per version of the archive and each job reads the stored R.
     """
-    shared_dir(spark)
-    return reduce_ratings(raw_page_ratings(spark, data_dir)).checkpoint(eager=True)
+    return materialize(spark, "page_ratings", [table_path(data_dir, "review_pages")],
+                       lambda: reduce_ratings(raw_page_ratings(spark, data_dir)))
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
