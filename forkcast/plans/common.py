@@ -25,17 +25,20 @@ def parsed_review_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_page_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extract_ratings(parsed_review_pages(spark, data_dir))
+    """Every extracted rating of every stored page row (copies included).
 
+    Reading the pages is the one expensive step of the rating jobs, so the
+    extraction is kept as a derived table in the shared folder, keyed by the
+    page files' fingerprint: the archive is parsed once per version, and
+    every job after that reads the stored rows.
+    """
+    return materialize(spark, "page_ratings_raw", [table_path(data_dir, "review_pages")],
+                       lambda: extract_ratings(parsed_review_pages(spark, data_dir)))
 
-def page_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """R: (user_key, biz_key, stars), one row per pair with the highest stars.
 
-    Almost every model, evaluation and visitor job starts from R, and R
-    needs a read of every stored page. It is kept as a derived table in the
-    shared folder, keyed by the page files' fingerprint, so the pages are
-    parsed once per version of the archive and each job reads the stored R.
-    """
+def page_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """R: (user_key, biz_key, stars), one row per pair with the highest stars,
+    kept as a derived table next to the extraction it reduces."""
     return materialize(spark, "page_ratings", [table_path(data_dir, "review_pages")],
                        lambda: reduce_ratings(raw_page_ratings(spark, data_dir)))
 
