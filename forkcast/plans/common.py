@@ -10,12 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkcast.operators.catalog import dedup_catalog
+from forkcast.operators import pages as page_ops
 from forkcast.operators.pages import extract_ratings, parsed_pages, reduce_ratings
+from forkcast.sources import review_html
 from forkcast.session import table_path
 from forkcast.sources.derived import materialize
 from forkcast.sources.tables import read_table
 
 
+# The modules whose code decides what the derived page tables hold.
+PAGE_CODE = (review_html, page_ops)
+
+
 def review_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "review_pages")
 
@@ -33,14 +39,14 @@ def raw_page_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     every job after that reads the stored rows.
     """
     return materialize(spark, "page_ratings_raw", [table_path(data_dir, "review_pages")],
-                       lambda: extract_ratings(parsed_review_pages(spark, data_dir)))
+                       lambda: extract_ratings(parsed_review_pages(spark, data_dir)), code=PAGE_CODE)
 
 
 def page_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """R: (user_key, biz_key, stars), one row per pair with the highest stars,
     kept as a derived table next to the extraction it reduces."""
     return materialize(spark, "page_ratings", [table_path(data_dir, "review_pages")],
-                       lambda: reduce_ratings(raw_page_ratings(spark, data_dir)))
+                       lambda: reduce_ratings(raw_page_ratings(spark, data_dir)), code=PAGE_CODE)
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:

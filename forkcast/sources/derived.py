@@ -1,7 +1,9 @@
 """Derived tables that many jobs share, stored once in the shared folder.
 
 A derived table is keyed by a fingerprint of its input files (path, size,
-modification time). Any job that needs it reads the stored copy, so the
+modification time) and of the code that builds it (the source of the
+modules named by the caller), so a changed input or a changed reader both
+lead to a fresh build. Any job that needs it reads the stored copy, so the
 expensive step behind it (reading every stored page) runs once per version
 of the input, not once per job. A new input version gets a new key; nothing
 is overwritten or deleted. Copies are written as attempts and only a
@@ -13,6 +15,7 @@ copy.
 from __future__ import annotations
 
 import hashlib
+import inspect
 import uuid
 from collections.abc import Callable
 
@@ -54,9 +57,22 @@ def _first_committed(spark: SparkSession, folder: str) -> str | None:
     return f"{folder}/{done[0]}" if done else None
 
 
-def materialize(spark: SparkSession, name: str, inputs: list[str], build: Callable[[], DataFrame]) -> DataFrame:
-    """The stored copy of a derived table, built from ``build()`` when missing."""
-    folder = f"{shared_dir(spark)}/derived/{name}/{fingerprint(spark, inputs)}"
+def code_version(modules) -> str:
+    """A digest of the source of the given modules."""
+    h = hashlib.sha1()
+    for mod in modules:
+        h.update(inspect.getsource(mod).encode())
+    return h.hexdigest()[:12]
+
+
+def materialize(spark: SparkSession, name: str, inputs: list[str], build: Callable[[], DataFrame],
+                code=()) -> DataFrame:
+    """The stored copy of a derived table, built from ``build()`` when missing.
+
+    ``code`` lists the modules whose source decides the table's contents.
+    """
+    key = f"{fingerprint(spark, inputs)}-{code_version(code)}"
+    folder = f"{shared_dir(spark)}/derived/{name}/{key}"
     found = _first_committed(spark, folder)
     if found is None:
         build().write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex[:12]}")
