@@ -49,10 +49,11 @@ def one_based_page(page: str | Column) -> Column:
     return F.when(p == 0, F.lit(1)).otherwise(p)
 
 
-def stderr_shrunk(mean_d: Column, sd_d: Column, n: Column, damping: float) -> Column:
+def stderr_shrunk(mean_d: Column, sd_d: Column, n: Column, damping: float | Column) -> Column:
     """mean(d) / (1 + (damping + sd(d)) / sqrt(n)), sd of one value taken as 2^31 - 1."""
     sd = F.coalesce(sd_d, F.lit(SINGLE_VALUE_SD))
-    return mean_d / (F.lit(1.0) + (F.lit(float(damping)) + sd) / F.sqrt(n.cast("double")))
+    lam = damping if isinstance(damping, Column) else F.lit(float(damping))
+    return mean_d / (F.lit(1.0) + (lam + sd) / F.sqrt(n.cast("double")))
 
 
 def is_star_rating(stars: Column) -> Column:
