@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -121,8 +122,6 @@ def draw_points(n: int, seed: int = 42) -> list[dict]:
     """n settings drawn from the search space by a seeded hash (reproducible):
     rank integer-uniform on 1..250, regularization log-uniform on 0.001..5,
     dampings log-uniform on 0.001..10."""
-    import hashlib
-
     def u(i, name):
         h = hashlib.md5(f"{seed}:{i}:{name}".encode()).hexdigest()[:8]
         return int(h, 16) / 2**32
