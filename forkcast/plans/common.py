@@ -27,19 +27,21 @@ def review_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parsed_review_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parsed_pages(review_pages(spark, data_dir))
+    """The parsed record of every stored page row (html dropped).
 
+    Reading the pages is the one expensive step of the page jobs, so the
+    parsed records are kept as a derived table in the shared folder, keyed
+    by the page files' fingerprint and the reader's code: the archive is
+    parsed once per version, and every job after that (extraction, audit,
+    rating tables) reads the stored records.
+    """
+    return materialize(spark, "parsed_pages", [table_path(data_dir, "review_pages")],
+                       lambda: parsed_pages(review_pages(spark, data_dir)), code=PAGE_CODE)
 
-def raw_page_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every extracted rating of every stored page row (copies included).
 
-    Reading the pages is the one expensive step of the rating jobs, so the
-    extraction is kept as a derived table in the shared folder, keyed by the
-    page files' fingerprint: the archive is parsed once per version, and
-    every job after that reads the stored rows.
-    """
-    return materialize(spark, "page_ratings_raw", [table_path(data_dir, "review_pages")],
-                       lambda: extract_ratings(parsed_review_pages(spark, data_dir)), code=PAGE_CODE)
+def raw_page_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every extracted rating of every stored page row (copies included)."""
+    return extract_ratings(parsed_review_pages(spark, data_dir))
 
 
 def page_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

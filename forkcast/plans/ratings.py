@@ -27,7 +27,7 @@ def build_page_ratings(spark: SparkSession, data_dir: str, out_dir: str | None =
     and business dictionaries (key, id) and a count report; returns the
     stored rating table.
     """
-    parsed = parsed_review_pages(spark, data_dir).cache()
+    parsed = parsed_review_pages(spark, data_dir)
     folder = new_output_dir(spark, "page_ratings", out_dir)
     flagged = page_ops.flagged_pages(parsed).select("biz_key", "page", "fetched_at")
     quarantine = review_pages(spark, data_dir).join(flagged, ["biz_key", "page", "fetched_at"], "left_semi")
@@ -44,7 +44,6 @@ def build_page_ratings(spark: SparkSession, data_dir: str, out_dir: str | None =
     report = (raw.agg(F.count(F.lit(1)).alias("n_raw"))
               .crossJoin(reduced.agg(F.count(F.lit(1)).alias("n_deduplicated"))))
     write_parquet(report, folder + "/report")
-    parsed.unpersist()
     return spark.read.parquet(folder + "/ratings")
 
 
