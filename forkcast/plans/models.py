@@ -124,9 +124,18 @@ def _full_standins(spark: SparkSession, data_dir: str):
     return r, stats, B.standin_factors(r, stats, "user_key"), B.standin_factors(r, stats, "biz_key")
 
 
-def top_items_per_user(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Per rating user, the k businesses with the highest factor score (rated ones included)."""
-    _, _, uf, itf = _full_standins(spark, data_dir)
+def top_items_per_user(spark: SparkSession, data_dir: str, k: int = 10, include_bias: bool = False) -> DataFrame:
+    """Per rating user, the k businesses with the highest factor score (rated ones included).
+
+    The score is the residual part p . q; include_bias=True ranks on
+    p . q + b_i instead (the user's own bias and the mean do not change a
+    user's order), by appending 1 to p and b_i to q.
+    """
+    r, stats, uf, itf = _full_standins(spark, data_dir)
+    if include_bias:
+        ib = B.item_bias_stderr(r, stats, 0.5).select("biz_key", "bias")
+        uf = uf.withColumn("features", F.concat("features", F.array(F.lit(1.0))))
+        itf = itf.join(ib, "biz_key").withColumn("features", F.concat("features", F.array("bias")))
     return top_k_targets(uf, itf, k, "user_key", "biz_key").select("user_key", "rank", "biz_key", "score")
 
 

@@ -243,11 +243,13 @@ def pager_count(text: str | None) -> int | None:
 
 
 def read_page(html: str | None, sel: PageSelectors = DEFAULT_SELECTORS, max_blocks: int = 20,
-              reader: str = "scan") -> dict:
+              reader: str = "scan", on_anonymous: str = "stop") -> dict:
     """Parse one page into block counts, flags, pager count and ratings.
 
     reader='scan' uses the fast tag scan; reader='parser' uses the standard
-    library's HTMLParser. Both apply the same reading rules.
+    library's HTMLParser. Both apply the same reading rules. An anonymous
+    author ends the page's ratings (on_anonymous='stop') or only its own
+    pair (on_anonymous='skip').
     """
     page = _PageReader(sel)
     if html:
@@ -269,7 +271,9 @@ def read_page(html: str | None, sel: PageSelectors = DEFAULT_SELECTORS, max_bloc
     if not (too_many or unequal or unknown):
         for pos, (author, review) in enumerate(zip(authors, reviews), start=1):
             if author["anonymous"]:
-                break
+                if on_anonymous == "stop":
+                    break
+                continue
             ratings.append({
                 "position": pos,
                 "user_key": user_key_from_href(author["href"]),
@@ -316,7 +320,7 @@ _ARROW_TYPES = {
 
 
 def parse_pages(pages: DataFrame, html_col: str = "html", sel: PageSelectors = DEFAULT_SELECTORS,
-                max_blocks: int = 20, keep_html: bool = False) -> DataFrame:
+                max_blocks: int = 20, keep_html: bool = False, on_anonymous: str = "stop") -> DataFrame:
     """One parsed record per page row (copies included), html dropped unless kept.
 
     Runs as a single Arrow-batched map over the page table: no shuffle, and
@@ -329,7 +333,7 @@ def parse_pages(pages: DataFrame, html_col: str = "html", sel: PageSelectors = D
     def parse_batches(batches):
         for batch in batches:
             htmls = batch.column(html_col).to_pylist()
-            parsed = [read_page(h, sel, max_blocks) for h in htmls]
+            parsed = [read_page(h, sel, max_blocks, on_anonymous=on_anonymous) for h in htmls]
             arrays = [batch.column(n) for n in names]
             for field in PARSED_FIELDS:
                 arrays.append(pa.array([p[field.name] for p in parsed], type=_ARROW_TYPES[field.name]))

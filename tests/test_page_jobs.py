@@ -59,3 +59,12 @@ def test_page_job_matches_sql(spark, sf_dir, odd_dir, job, sql):
 
 def test_support_subsets_partition_counts(spark, sf_dir, out_dir):
     _check(Ra.write_support_subsets(spark, sf_dir, out_dir), pages_con(sf_dir), Ra.WRITE_SUPPORT_SUBSETS_SQL)
+
+
+def test_top_items_with_bias_rank_on_full_score(spark, sf_dir):
+    got = Mo.top_items_per_user(spark, sf_dir, include_bias=True)
+    con = pages_con(sf_dir)
+    sql = Mo.TOP_ITEMS_PER_USER_SQL.replace("uf.f1 * qf.f1 + uf.f2 * qf.f2 AS score",
+                                            "uf.f1 * qf.f1 + uf.f2 * qf.f2 + 1.0 * i.bias AS score") \
+        .replace("FROM uf, qf)", "FROM uf, qf JOIN f_ib i USING (biz_key))")
+    _check(got, con, sql)

@@ -78,3 +78,11 @@ def test_field_rules():
     assert pager_count("Page 2 of 17") == 17
     assert pager_count("Page 2 of many") is None
     assert pager_count("Page 2") is None
+
+
+@pytest.mark.parametrize("reader", READERS)
+def test_anonymous_author_can_be_skipped(reader):
+    ghost = '<ul class="user-passport-info"><li><span class="ghost-qype-user">Former member</span></li></ul>'
+    html = page(author("a1"), review("3.0"), ghost, review("2.0"), author("c3"), review("1.0"))
+    p = read_page(html, reader=reader, on_anonymous="skip")
+    assert [(r["position"], r["user_key"]) for r in p["ratings"]] == [(1, "a1"), (3, "c3")]
