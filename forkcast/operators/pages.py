@@ -28,10 +28,12 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
-def parsed_pages(pages: DataFrame, sel: PageSelectors = DEFAULT_SELECTORS, max_blocks: int = 20) -> DataFrame:
+def parsed_pages(pages: DataFrame, sel: PageSelectors = DEFAULT_SELECTORS, max_blocks: int = 20,
+                 on_anonymous: str = "stop") -> DataFrame:
     """Parsed record of every page row; the html column is not carried on."""
     cols = [c for c in ("biz_key", "page", "num_pages", "fetched_at", "html") if c in pages.columns]
-    return parse_pages(spread_small_input(pages.select(*cols)), sel=sel, max_blocks=max_blocks)
+    return parse_pages(spread_small_input(pages.select(*cols)), sel=sel, max_blocks=max_blocks,
+                       on_anonymous=on_anonymous)
 
 
 def extract_ratings(parsed: DataFrame) -> DataFrame:
@@ -39,7 +41,7 @@ def extract_ratings(parsed: DataFrame) -> DataFrame:
 
     Pages with too many blocks, unequal counts or unknown author markup
     yield nothing (their rating list is empty); an anonymous author ends
-    its page.
+    its page unless the pages were parsed with on_anonymous='skip'.
     """
     return (parsed
             .select("biz_key", "page", "fetched_at", F.inline_outer("ratings"))
