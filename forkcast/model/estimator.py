@@ -4,9 +4,13 @@ Evaluators, so Pipeline, ParamGridBuilder and CrossValidator work with it.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.ml import Estimator, Model
 from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.sql import SparkSession
 
 from forkcast.model.hybrid import HybridModel, HybridParams, fit_hybrid
 from forkcast.operators import metrics as M
@@ -58,13 +62,47 @@ class HybridRecommender(Estimator, _HybridParams):
         return self._copyValues(model)
 
 
-class HybridRecommenderModel(Model, _HybridParams):
-    """Adds ``prediction`` = mu + b_i + b_u + p . q to rating pairs."""
+class _ModelWriter(MLWriter):
+    def __init__(self, instance: "HybridRecommenderModel"):
+        super().__init__()
+        self.instance = instance
+
+    def saveImpl(self, path: str) -> None:
+        inst = self.instance
+        inst.tables.save(f"{path}/tables")
+        params = {p.name: inst.getOrDefault(p) for p in inst.params if inst.isDefined(p)}
+        spark = SparkSession.getActiveSession()
+        spark.createDataFrame([(json.dumps(params),)], "params string").write.parquet(f"{path}/ml_params")
+
+
+class _ModelReader(MLReader):
+    def load(self, path: str) -> "HybridRecommenderModel":
+        spark = SparkSession.getActiveSession()
+        model = HybridRecommenderModel(HybridModel.load(spark, f"{path}/tables"))
+        params = json.loads(spark.read.parquet(f"{path}/ml_params").first()["params"])
+        model._set(**params)
+        return model
+
+
+class HybridRecommenderModel(Model, _HybridParams, MLWritable, MLReadable):
+    """Adds ``prediction`` = mu + b_i + b_u + p . q to rating pairs.
+
+    ``model.save(path)`` stores its tables and parameters;
+    ``HybridRecommenderModel.load(path)`` restores a model that predicts
+    exactly as the saved one.
+    """
 
     def __init__(self, tables: HybridModel | None = None):
         super().__init__()
         self.tables = tables
 
+    def write(self) -> MLWriter:
+        return _ModelWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _ModelReader()
+
     def _transform(self, dataset):
         return self.tables.predict(dataset, self.getOrDefault(self.unknown))
 

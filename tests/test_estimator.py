@@ -17,3 +17,15 @@ def test_cross_validator_over_dampings(spark, sf_dir):
     pred = model.bestModel.transform(r)
     assert "prediction" in pred.columns and pred.count() == r.count()
     assert 0 <= TopQuantileLossEvaluator().evaluate(pred) <= 4
+
+
+def test_model_save_and_load(spark, sf_dir, out_dir):
+    from forkcast.model.estimator import HybridRecommenderModel
+    r = page_ratings(spark, sf_dir)
+    model = HybridRecommender(rank=3, maxIter=4, userDamping=0.25).fit(r)
+    model.save(f"{out_dir}/m")
+    back = HybridRecommenderModel.load(f"{out_dir}/m")
+    assert back.getOrDefault(back.userDamping) == 0.25
+    a = {(x[0], x[1]): x[2] for x in model.transform(r).select("user_key", "biz_key", "prediction").collect()}
+    b = {(x[0], x[1]): x[2] for x in back.transform(r).select("user_key", "biz_key", "prediction").collect()}
+    assert a == b
