@@ -12,7 +12,7 @@ session's shared checkpoint folder.
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
@@ -109,10 +109,16 @@ def _biases(ratings: DataFrame, stats: DataFrame, p: HybridParams) -> tuple[Data
     return ib.select(i, "n_ratings", "bias"), ub.select(u, "n_ratings", "bias")
 
 
-def fit_hybrid(ratings: DataFrame, params: HybridParams | None = None, center: bool = True) -> HybridModel:
-    """Fit biases, then ALS on the residuals (or on the ratings when
-    ``center`` is False and biases are off)."""
-    p = params or HybridParams()
+@dataclass
+class _Prepared:
+    model: HybridModel
+    residuals: DataFrame
+    users: DataFrame
+    items: DataFrame
+
+
+def _prepare(ratings: DataFrame, p: HybridParams, center: bool) -> _Prepared:
+    """Statistics, biases, residuals and id dictionaries: everything ALS needs."""
     spark = ratings.sparkSession
     shared_dir(spark)  # makes sure ALS has a checkpoint folder
     u, i, r = p.user_col, p.item_col, p.rating_col
@@ -127,32 +133,56 @@ def fit_hybrid(ratings: DataFrame, params: HybridParams | None = None, center: b
     stats = stats.crossJoin(B.residual_stats(res)).checkpoint(eager=True)
     model = HybridModel(p, stats, ib, ub)
     if not p.factorize:
-        return model
+        return _Prepared(model, res, None, None)
     users = build_dictionary(data, u).select(F.col("key").alias(u), F.col("id").alias("_uid"))
     items = build_dictionary(data, i).select(F.col("key").alias(i), F.col("id").alias("_iid"))
+    return _Prepared(model, res.checkpoint(eager=True), users, items)
+
+
+def _factorize(prep: _Prepared, p: HybridParams) -> HybridModel:
+    """ALS on the prepared residuals (or ratings, for implicit feedback)."""
+    spark = prep.residuals.sparkSession
+    u, i, r = p.user_col, p.item_col, p.rating_col
+    model = HybridModel(p, prep.model.stats, prep.model.item_bias, prep.model.user_bias)
     target = F.col(r).cast("float") if p.implicit else F.col("residual").cast("float")
-    train = (res.join(users, u).join(items, i).select("_uid", "_iid", target.alias("_r")))
+    train = prep.residuals.join(prep.users, u).join(prep.items, i).select("_uid", "_iid", target.alias("_r"))
+    if train.isEmpty():
+        # Nothing to factorize: empty factor tables keep the model usable.
+        empty = "features array<float>"
+        model.user_factors = spark.createDataFrame([], f"{u} string, {empty}")
+        model.item_factors = spark.createDataFrame([], f"{i} string, {empty}")
+        return model
     als = ALS(rank=p.rank, maxIter=p.max_iter, regParam=p.reg_param, userCol="_uid", itemCol="_iid",
               ratingCol="_r", nonnegative=p.nonnegative, implicitPrefs=p.implicit, alpha=p.alpha,
               seed=p.seed, checkpointInterval=p.checkpoint_interval, coldStartStrategy="drop")
     if p.num_blocks:
         als = als.setNumUserBlocks(p.num_blocks).setNumItemBlocks(p.num_blocks)
-    if train.isEmpty():
-        # Nothing to factorize: empty factor tables keep the model usable.
-        empty = "features array<float>"
-        uf = spark.createDataFrame([], f"{u} string, {empty}")
-        itf = spark.createDataFrame([], f"{i} string, {empty}")
-        model.item_factors, model.user_factors = itf, uf
-        return model
     fitted = als.fit(train)
-    uf = (fitted.userFactors.join(users, F.col("id") == F.col("_uid")).select(u, "features")
-          .checkpoint(eager=True))
-    itf = (fitted.itemFactors.join(items, F.col("id") == F.col("_iid")).select(i, "features")
-           .checkpoint(eager=True))
-    model.item_factors, model.user_factors = itf, uf
+    model.user_factors = (fitted.userFactors.join(prep.users, F.col("id") == F.col("_uid")).select(u, "features")
+                          .checkpoint(eager=True))
+    model.item_factors = (fitted.itemFactors.join(prep.items, F.col("id") == F.col("_iid")).select(i, "features")
+                          .checkpoint(eager=True))
     return model
 
 
+def fit_hybrid(ratings: DataFrame, params: HybridParams | None = None, center: bool = True) -> HybridModel:
+    """Fit biases, then ALS on the residuals (or on the ratings when
+    ``center`` is False and biases are off)."""
+    p = params or HybridParams()
+    prep = _prepare(ratings, p, center)
+    return prep.model if not p.factorize else _factorize(prep, p)
+
+
+def fit_sweep(ratings: DataFrame, params: list[HybridParams], center: bool = True) -> list[HybridModel]:
+    """Fit several settings that differ only in their factorization (rank,
+    regularization, iterations, constraints): the biases, residuals and id
+    dictionaries are computed once and shared by every ALS fit."""
+    if not params:
+        return []
+    prep = _prepare(ratings, replace(params[0], factorize=True), center)
+    return [_factorize(prep, p) for p in params]
+
+
 def side_table(model: HybridModel, with_bias: bool = True, with_count: bool = True) -> DataFrame:
     """(side, key, [bias], [n_ratings], features) for both sides of a model."""
     p = model.params

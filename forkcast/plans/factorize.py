@@ -8,7 +8,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkcast.model.hybrid import HybridModel, HybridParams, fit_hybrid, side_table
+from forkcast.model.hybrid import HybridModel, HybridParams, fit_hybrid, fit_sweep, side_table
 from forkcast.operators import metrics as M
 from forkcast.operators import predict as P
 from forkcast.operators.ratings import apply_edits, filter_support
@@ -102,10 +102,8 @@ def validation_curve_rank(spark: SparkSession, data_dir: str, ranks=SWEEP_RANKS)
     test = test.checkpoint(eager=True)
     base = fit_hybrid(train, HybridParams(bias="stderr", factorize=False))
     base_train, base_test = _ndcg10(base, train), _ndcg10(base, test)
-    rows = []
-    for rank in ranks:
-        m = fit_hybrid(train, HybridParams(bias="stderr", rank=rank, reg_param=0.1, max_iter=10, seed=42))
-        rows.append((rank, _ndcg10(m, train), _ndcg10(m, test)))
+    sweep = [HybridParams(bias="stderr", rank=rank, reg_param=0.1, max_iter=10, seed=42) for rank in ranks]
+    rows = [(rank, _ndcg10(m, train), _ndcg10(m, test)) for rank, m in zip(ranks, fit_sweep(train, sweep))]
     scored = [x for x in rows if x[2] is not None]
     best = min(scored, key=lambda x: (x[2], x[0]))[0] if scored else None
 
