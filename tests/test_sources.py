@@ -10,6 +10,7 @@ from forkcast.sources.tables import read_json_lines, write_json_lines
 
 
 def test_region_codes_round_trip(spark, out_dir):
+    # Made-up areas and codes.
     rows = spark.createDataFrame([("A, XX", "00002"), ("A, XX", "00001"), ("A, XX", "00002"), ("B, YY", "00009")],
                                  "area string, zip_code string")
     path = write_region_codes(rows, os.path.join(out_dir, "codes"))
