@@ -117,8 +117,11 @@ class _Prepared:
     items: DataFrame
 
 
-def _prepare(ratings: DataFrame, p: HybridParams, center: bool) -> _Prepared:
-    """Statistics, biases, residuals and id dictionaries: everything ALS needs."""
+def _prepare(ratings: DataFrame, p: HybridParams, center: bool, reuse: bool = False) -> _Prepared:
+    """Statistics, biases, residuals and id dictionaries: everything ALS needs.
+
+    With ``reuse`` (several fits will read them) the residuals are checkpointed.
+    """
     spark = ratings.sparkSession
     shared_dir(spark)  # makes sure ALS has a checkpoint folder
     u, i, r = p.user_col, p.item_col, p.rating_col
@@ -136,7 +139,7 @@ def _prepare(ratings: DataFrame, p: HybridParams, center: bool) -> _Prepared:
         return _Prepared(model, res, None, None)
     users = build_dictionary(data, u).select(F.col("key").alias(u), F.col("id").alias("_uid"))
     items = build_dictionary(data, i).select(F.col("key").alias(i), F.col("id").alias("_iid"))
-    return _Prepared(model, res.checkpoint(eager=True), users, items)
+    return _Prepared(model, res.checkpoint(eager=True) if reuse else res, users, items)
 
 
 def _factorize(prep: _Prepared, p: HybridParams) -> HybridModel:
@@ -179,7 +182,7 @@ def fit_sweep(ratings: DataFrame, params: list[HybridParams], center: bool = Tru
     dictionaries are computed once and shared by every ALS fit."""
     if not params:
         return []
-    prep = _prepare(ratings, replace(params[0], factorize=True), center)
+    prep = _prepare(ratings, replace(params[0], factorize=True), center, reuse=len(params) > 1)
     return [_factorize(prep, p) for p in params]
 
 
