@@ -68,3 +68,18 @@ def test_top_items_with_bias_rank_on_full_score(spark, sf_dir):
                                             "uf.f1 * qf.f1 + uf.f2 * qf.f2 + 1.0 * i.bias AS score") \
         .replace("FROM uf, qf)", "FROM uf, qf JOIN f_ib i USING (biz_key))")
     _check(got, con, sql)
+
+
+def test_support_subsets_prune_to_support_filter(spark, sf_dir, out_dir):
+    from forkcast.operators.ratings import filter_support, with_capped_counts
+    from forkcast.plans.common import page_ratings
+    from forkcast.sources.tables import write_parquet
+    r = page_ratings(spark, sf_dir)
+    path = write_parquet(with_capped_counts(r), f"{out_dir}/subsets", partition_by=["user_cap", "item_cap"])
+    for a, b in ((0, 0), (1, 9), (3, 10)):
+        sub = Ra.read_support_subset(spark, path, a, b)
+        assert "PartitionFilters: [" in sub._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+        got = sorted(map(tuple, sub.select("user_key", "biz_key", "stars").collect()))
+        want = sorted(map(tuple, filter_support(r, a, b).select("user_key", "biz_key", "stars").collect()))
+        assert got == want
