@@ -225,3 +225,18 @@ def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("doc_id", F.coalesce("first", "doc_id").alias("group_id"),
                     F.coalesce("rows", F.lit(1)).alias("group_size"),
                     F.coalesce(F.col("doc_id") == F.col("first"), F.lit(True)).alias("kept")))
+
+
+def keep_one_per_group(docs: DataFrame, threshold: float = 0.8, text: str = "text") -> DataFrame:
+    """``docs`` without near-duplicates: of each group one row stays, the one
+    whose row hash is smallest. Rows without words all stay."""
+    row = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])
+    found = find_near_duplicates(docs.select(row.alias("row"), F.col(text).alias("text")), threshold, "text", "row")
+    first = (found.where("component is not null").groupBy("component")
+             .agg(F.min("row").alias("row")).select("row", F.lit(True).alias("stands")))
+    copies = found.groupBy("row").agg(F.count(F.lit(1)).alias("rows"), F.first("component").alias("component"))
+    chosen = (copies.join(first, "row", "left").where("stands or component is null")
+              .select(F.col("row").alias("_row"), (F.col("component").isNotNull() & (F.col("rows") > 1)).alias("_equal")))
+    kept = docs.withColumn("_row", row).join(chosen.checkpoint(), "_row")
+    equal = kept.where("_equal").dropDuplicates(["_row"])  # rows equal in every column
+    return kept.where("not _equal").union(equal).drop("_row", "_equal")
