@@ -27,6 +27,12 @@ class _HybridParams(Params):
     nonnegative = Param(Params._dummy(), "nonnegative", "non-negative factors", TypeConverters.toBoolean)
     implicitPrefs = Param(Params._dummy(), "implicitPrefs", "implicit feedback", TypeConverters.toBoolean)
     alpha = Param(Params._dummy(), "alpha", "implicit confidence scale", TypeConverters.toFloat)
+    numBlocks = Param(Params._dummy(), "numBlocks", "ALS blocks per side (0: by the number of ratings)",
+                      TypeConverters.toInt)
+    checkpointInterval = Param(Params._dummy(), "checkpointInterval", "ALS iterations between checkpoints",
+                               TypeConverters.toInt)
+    storageLevel = Param(Params._dummy(), "storageLevel", "storage level of ALS blocks and factors",
+                         TypeConverters.toString)
     seed = Param(Params._dummy(), "seed", "random seed", TypeConverters.toInt)
     userCol = Param(Params._dummy(), "userCol", "user key column", TypeConverters.toString)
     itemCol = Param(Params._dummy(), "itemCol", "item key column", TypeConverters.toString)
@@ -39,6 +45,7 @@ class _HybridParams(Params):
         self._setDefault(bias=d.bias, itemDamping=d.item_damping, userDamping=d.user_damping,
                          factorize=d.factorize, rank=d.rank, maxIter=d.max_iter, regParam=d.reg_param,
                          nonnegative=d.nonnegative, implicitPrefs=d.implicit, alpha=d.alpha, seed=d.seed,
+                         numBlocks=0, checkpointInterval=d.checkpoint_interval, storageLevel=d.storage_level,
                          userCol=d.user_col, itemCol=d.item_col, ratingCol=d.rating_col, unknown="drop")
 
     def hybrid_params(self) -> HybridParams:
@@ -47,6 +54,8 @@ class _HybridParams(Params):
                             factorize=g(self.factorize), rank=g(self.rank), max_iter=g(self.maxIter),
                             reg_param=g(self.regParam), nonnegative=g(self.nonnegative),
                             implicit=g(self.implicitPrefs), alpha=g(self.alpha), seed=g(self.seed),
+                            num_blocks=g(self.numBlocks) or None, checkpoint_interval=g(self.checkpointInterval),
+                            storage_level=g(self.storageLevel),
                             user_col=g(self.userCol), item_col=g(self.itemCol), rating_col=g(self.ratingCol))
 
 

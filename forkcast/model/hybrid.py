@@ -38,7 +38,8 @@ class HybridParams:
     implicit: bool = False
     alpha: float = 1.0
     seed: int = 42
-    num_blocks: int | None = None
+    num_blocks: int | None = None   # user and item blocks of ALS; None: by the number of ratings
+    storage_level: str = "MEMORY_AND_DISK"
     checkpoint_interval: int = 10
     user_col: str = "user_key"
     item_col: str = "biz_key"
@@ -142,6 +143,12 @@ def _prepare(ratings: DataFrame, p: HybridParams, center: bool, reuse: bool = Fa
     return _Prepared(model, res.checkpoint(eager=True) if reuse else res, users, items)
 
 
+def als_blocks(n_ratings: int) -> int:
+    """Blocks per side, which bound the tasks ALS can use: about one for every
+    half million ratings, and no fewer than MLlib's ten."""
+    return max(10, -(-n_ratings // 500_000))
+
+
 def _factorize(prep: _Prepared, p: HybridParams) -> HybridModel:
     """ALS on the prepared residuals (or ratings, for implicit feedback)."""
     spark = prep.residuals.sparkSession
@@ -158,8 +165,9 @@ def _factorize(prep: _Prepared, p: HybridParams) -> HybridModel:
     als = ALS(rank=p.rank, maxIter=p.max_iter, regParam=p.reg_param, userCol="_uid", itemCol="_iid",
               ratingCol="_r", nonnegative=p.nonnegative, implicitPrefs=p.implicit, alpha=p.alpha,
               seed=p.seed, checkpointInterval=p.checkpoint_interval, coldStartStrategy="drop")
-    if p.num_blocks:
-        als = als.setNumUserBlocks(p.num_blocks).setNumItemBlocks(p.num_blocks)
+    blocks = p.num_blocks or als_blocks(prep.model.stats.first()["n"])
+    als = (als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
+           .setIntermediateStorageLevel(p.storage_level).setFinalStorageLevel(p.storage_level))
     fitted = als.fit(train)
     model.user_factors = (fitted.userFactors.join(prep.users, F.col("id") == F.col("_uid")).select(u, "features")
                           .checkpoint(eager=True))

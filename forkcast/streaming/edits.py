@@ -24,10 +24,18 @@ EDIT_SCHEMA = ("edit_id bigint, visitor_key string, biz_key string, stars int, "
                "edited_at timestamp, received_at timestamp")
 
 
-def edit_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
-    """Read the edit log as a stream (one file per micro-batch by default)."""
-    return (spark.readStream.schema(EDIT_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(source))
+def edit_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Read the edit log as a stream. A backlog is one micro-batch unless
+    ``files_per_trigger`` limits the files of each."""
+    reader = spark.readStream.schema(EDIT_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(source)
+
+
+def rows_too_late(query) -> int:
+    """Rows that a finished query's watermark has shut out."""
+    return sum(op["numRowsDroppedByWatermark"] for p in query.recentProgress for op in p["stateOperators"])
 
 
 def current_ratings_query(edits: DataFrame, out_dir: str):
@@ -99,11 +107,20 @@ def edit_activity(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stream_edit_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                         source: str | None = None) -> DataFrame:
-    """Hourly event-time edit counts per business from the edit stream."""
+                         source: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+    """Hourly event-time edit counts per business from the edit stream.
+
+    Edits count if they arrive within three days of the newest one. When files
+    are read so far out of order that some come later still, the counts would
+    be short of them: that is an error, never a silent loss.
+    """
     out = out_dir or new_output_dir(spark, "edit_activity")
-    q = activity_query(edit_stream(spark, source or stream_path(data_dir, "rating_edits")), out)
+    q = activity_query(edit_stream(spark, source or stream_path(data_dir, "rating_edits"), files_per_trigger), out)
     q.awaitTermination()
+    late = rows_too_late(q)
+    if late:
+        raise RuntimeError(f"{late} edits arrived too late to be counted in {out}; read the files in arrival order, "
+                           "or the whole backlog as one micro-batch into a new folder")
     return edit_activity(spark, out)
 
 

@@ -1,8 +1,10 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from forkcast.plans.factorize import RETRAIN_WITH_EDITS_SQL
+from forkcast.plans import visitors
 from forkcast.plans.visitors import RECOMMEND_FOR_VISITORS_SQL
 from forkcast.streaming import edits as SE
 from forkcast.streaming import pages as SP
@@ -19,7 +21,9 @@ def split_table(src: str, dest: str, order_col: str, parts: int) -> str:
     os.makedirs(dest)
     step = -(-t.num_rows // parts)
     for i in range(parts):
-        pq.write_table(t.slice(i * step, step), os.path.join(dest, f"part-{i:03d}.parquet"))
+        path = os.path.join(dest, f"part-{i:03d}.parquet")
+        pq.write_table(t.slice(i * step, step), path)
+        os.utime(path, (1_500_000_000 + i, 1_500_000_000 + i))  # the file source reads in this order
     return dest
 
 
@@ -35,8 +39,18 @@ def test_rating_edit_stream_equals_batch_and_resumes(spark, sf_dir, tmp_path):
 def test_edit_activity_stream_equals_batch(spark, sf_dir, odd_dir, tmp_path):
     for i, d in enumerate((sf_dir, odd_dir)):
         src = split_table(os.path.join(d, "rating_edits.parquet"), str(tmp_path / f"e{i}"), "received_at", 4)
-        got = SE.stream_edit_activity(spark, d, str(tmp_path / f"o{i}"), source=src)
-        assert_matches_sql(got, d, SE.STREAM_EDIT_ACTIVITY_SQL)
+        for files in (1, None):
+            got = SE.stream_edit_activity(spark, d, str(tmp_path / f"o{i}-{files}"), source=src, files_per_trigger=files)
+            assert_matches_sql(got, d, SE.STREAM_EDIT_ACTIVITY_SQL)
+
+
+def test_edit_activity_of_unordered_files_is_whole_or_an_error(spark, sf_dir, tmp_path):
+    src = split_table(os.path.join(sf_dir, "rating_edits.parquet"), str(tmp_path / "e"), "received_at", 4)
+    os.utime(os.path.join(src, "part-000.parquet"), (1_600_000_000, 1_600_000_000))  # now the last to be read
+    whole = SE.stream_edit_activity(spark, sf_dir, str(tmp_path / "whole"), source=src)
+    assert_matches_sql(whole, sf_dir, SE.STREAM_EDIT_ACTIVITY_SQL)
+    with pytest.raises(RuntimeError, match="too late"):
+        SE.stream_edit_activity(spark, sf_dir, str(tmp_path / "split"), source=src, files_per_trigger=1)
 
 
 def test_page_stream_equals_batch_and_resumes(spark, sf_dir, tmp_path):
@@ -49,10 +63,17 @@ def test_page_stream_equals_batch_and_resumes(spark, sf_dir, tmp_path):
 
 def test_request_stream_equals_batch(spark, sf_dir, tmp_path):
     src = split_table(os.path.join(sf_dir, "visitor_requests.parquet"), str(tmp_path / "req"), "received_at", 3)
-    got = SR.stream_visitor_recommendations(spark, sf_dir, str(tmp_path / "out"), source=src)
+    os.utime(os.path.join(src, "part-000.parquet"), (1_600_000_000, 1_600_000_000))  # late requests count too
+    got = SR.stream_visitor_recommendations(spark, sf_dir, str(tmp_path / "out"), source=src, files_per_trigger=1)
     _check(got, pages_con(sf_dir), RECOMMEND_FOR_VISITORS_SQL)
 
 
+def test_serving_model_is_fitted_once(spark, sf_dir, monkeypatch):
+    visitors.stored_serving_model(spark, sf_dir)
+    monkeypatch.setattr(visitors, "_model", None)  # fitting again would fail
+    assert visitors.recommend_for_visitors(spark, sf_dir).count() > 0
+
+
 def test_retrain_merge_matches_sql(spark, sf_dir, odd_dir):
     from forkcast.plans.common import page_ratings
     from forkcast.sources.tables import read_table
