@@ -90,7 +90,7 @@ def dart_signatures(text: np.ndarray, element: np.ndarray, weight: np.ndarray, n
 
 def sign_texts(texts: list[str]) -> list[pa.Array]:
     """Per text: its fingerprint (equal for equal shingle weights; null without
-    words), the hash of each band, and two bytes of each coordinate."""
+    words), the hash of each band, and a byte of each coordinate."""
     prints, bands, sketches = [], [], []
     for a, b in slices(texts):
         text, shingle, weight = shingles(texts[a:b])
@@ -104,7 +104,7 @@ def sign_texts(texts: list[str]) -> list[pa.Array]:
         prints.append(pa.array(total.view(np.int64), mask=~filled))
         bands.append(pa.FixedSizeListArray.from_arrays(mix(band + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
                                                        .reshape(-1), BANDS).cast(pa.list_(pa.int64())))
-        small = mix(signature).astype(np.uint16)
+        small = mix(signature).astype(np.uint8)
         sketches.append(pa.array([row.tobytes() for row in small], pa.binary()))
     if not prints:
         return [pa.array([], pa.int64()), pa.array([], pa.list_(pa.int64())), pa.array([], pa.binary())]
@@ -116,9 +116,9 @@ _sign = [("print", "long", pa.int64()), ("bands", "array<long>", pa.list_(pa.int
 
 
 def _agreement(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Share of equal coordinates of two sketches."""
-    a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint16).reshape(-1, COORDINATES) for x in (left, right))
-    return pa.array((a == b).mean(1) if len(a) else np.zeros(0))
+    """Share of equal coordinates of two sketches, less the bytes equal by chance."""
+    a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, COORDINATES) for x in (left, right))
+    return pa.array(((a == b).mean(1) * 256 - 1) / 255 if len(a) else np.zeros(0))
 
 
 def weighted_jaccard(left: list[str], right: list[str]) -> np.ndarray:
@@ -166,14 +166,15 @@ def _similar(pairs: DataFrame, signed: DataFrame, docs: DataFrame, threshold: fl
     return rated.where(F.col("estimate") >= threshold + _MARGIN).select("a", "b").union(exact.select("a", "b"))
 
 
-def _to_leaders(members: DataFrame) -> DataFrame:
-    """Pairs of each member (bucket, print, component) with the first of its
-    bucket, where the two aren't known to belong together."""
-    leaders = (members.groupBy("bucket").agg(F.min(F.struct("print", "component")).alias("first"),
-                                             F.max("component").alias("high"), F.min("component").alias("low"))
-               .where("high != low").select("bucket", "first"))
-    return (members.join(leaders, "bucket").where("component != first.component")
-            .select(F.col("first.print").alias("a"), F.col("print").alias("b")).distinct())
+def _leader_pairs(members: DataFrame) -> DataFrame:
+    """The distinct pairs (a, b) of a bucket's leader and its other members."""
+    return members.where("print != leader").select(F.col("leader").alias("a"), F.col("print").alias("b")).distinct()
+
+
+def _leaders(members: DataFrame) -> DataFrame:
+    """The first text of each bucket that holds more than one."""
+    return (members.groupBy("bucket").agg(F.min("print").alias("leader"), F.max("print").alias("last"))
+            .where("leader != last").select("bucket", "leader"))
 
 
 def find_near_duplicates(docs: DataFrame, threshold: float = 0.8, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -181,9 +182,9 @@ def find_near_duplicates(docs: DataFrame, threshold: float = 0.8, text: str = "t
     joined by a chain of pairs at or above ``threshold``.
 
     Texts with the same shingles count as one from the start. In each band
-    bucket, every text is compared with the first one. Buckets that still hold
-    several components are divided by a second band, which similar texts share
-    as well, and compared again; so no bucket gives rise to all its pairs.
+    bucket, every text is compared with the first one. Buckets in which some are
+    unlike the first are divided by a second band, which similar texts share as
+    well, and compared again; so no bucket gives rise to all its pairs.
     Texts without words (or null) have null print and component and are like
     nothing.
     """
@@ -192,20 +193,19 @@ def find_near_duplicates(docs: DataFrame, threshold: float = 0.8, text: str = "t
     signed = (source.withColumn("s", text_function(sign_texts, _sign)(F.col("text")))
               .select("key", "s.*").checkpoint())
     unique = signed.where("print is not null").dropDuplicates(["print"]).checkpoint()
-    members = unique.select("print", F.col("print").alias("component"), F.explode("bands").alias("bucket"))
-    links = _similar(_to_leaders(members), unique, source, threshold).checkpoint()
-    found = connected_components(links)
-
-    named = (unique.join(found, F.col("print") == F.col("node"), "left")
-             .select("print", "bands", F.coalesce("component", "print").alias("component")))
-    members = named.select("print", "component", "bands", F.posexplode("bands").alias("place", "bucket"))
-    mixed = (members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low != high").select("bucket"))
-    rest = members.join(mixed, "bucket", "left_semi")
-    finer = (rest.withColumn("second", F.explode(F.slice("bands", F.col("place") + 2, BANDS)))
-             .select(F.xxhash64("bucket", "second").alias("bucket"), "print", "component"))
-    more = _similar(_to_leaders(finer), unique, source, threshold)
-    found = connected_components(links.union(more))
+    members = unique.select("print", F.posexplode("bands").alias("place", "bucket"))
+    together = members.join(_leaders(members), "bucket").checkpoint()
+    pairs = _leader_pairs(together).checkpoint()
+    links = _similar(pairs, unique, source, threshold).checkpoint()
+
+    unlike = (together.where("print != leader")
+              .join(links, (F.col("leader") == F.col("a")) & (F.col("print") == F.col("b")), "left_anti"))
+    rest = (together.select("bucket", "place", "print").join(unlike.select("bucket").distinct(), "bucket", "left_semi")
+            .join(unique.select("print", "bands"), "print")
+            .withColumn("second", F.explode(F.slice("bands", F.col("place") + 2, BANDS)))
+            .select(F.xxhash64("bucket", "second").alias("bucket"), "print"))
+    finer = _leader_pairs(rest.join(_leaders(rest), "bucket")).join(pairs, ["a", "b"], "left_anti")
+    found = connected_components(links.union(_similar(finer, unique, source, threshold)))
     return (signed.select("key", "print").join(found, F.col("print") == F.col("node"), "left")
             .select(F.col("key").alias(key), "print", F.coalesce("component", "print").alias("component")))
 
