@@ -175,9 +175,9 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
     a seeded position is read. Rows without text or language are left out."""
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.col(key).alias("key"))
     rows = rows.where("text is not null and lang is not null")
-    counts = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
+    counts = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))  # as small as the model's list of languages
     offset = F.pmod(F.xxhash64("key", F.lit(seed + 1)), F.greatest(F.length("text") - passage_chars, F.lit(1)))
-    sample = (keyed_sample(rows.join(counts, "lang"), "key", F.lit(float(passages)) / F.col("rows"), seed)
+    sample = (keyed_sample(rows.join(F.broadcast(counts), "lang"), "key", F.lit(float(passages)) / F.col("rows"), seed)
               .select("key", "lang", F.expr("text").substr((offset + 1).cast("int"), F.lit(passage_chars))
                       .alias("passage"))
               .toPandas().sort_values(["key", "lang", "passage"]))
