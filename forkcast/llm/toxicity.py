@@ -44,8 +44,9 @@ def _features(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
     return out
 
 
-def _counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sparse rows (text, bucket, value); a value is occurrences / sqrt(words)."""
+def _counts(texts: list[str], held: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sparse rows (text, bucket, value) of the ``held`` buckets (default: all);
+    a value is occurrences / sqrt(words)."""
     rows, buckets, values = [], [], []
     for a, b in slices(texts):
         words = Words(texts[a:b])
@@ -53,10 +54,13 @@ def _counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         found = _features(words)
         key = np.concatenate([words.text[word] * _BUCKETS + bucket for word, bucket in found])
         key, times = np.unique(key, return_counts=True)
+        if held is not None:
+            keep = held[key % _BUCKETS]
+            key, times = key[keep], times[keep]
         row = key // _BUCKETS
-        rows.append(row + a)
-        buckets.append(key % _BUCKETS)
-        values.append(times / np.sqrt(np.maximum(size[row], 1)))
+        rows.append((row + a).astype(np.int32))
+        buckets.append((key % _BUCKETS).astype(np.int32))
+        values.append((times / np.sqrt(np.maximum(size[row], 1))).astype(np.float32))
     return np.concatenate(rows), np.concatenate(buckets), np.concatenate(values)
 
 
@@ -71,13 +75,16 @@ def train_toxicity_model(toxic: list[str], unlabelled: list[str], prior: float,
     if not toxic or not unlabelled or not 0 < prior < 1:
         p = min(max(prior, 1e-6), 1 - 1e-6)
         return ToxicityModel(np.zeros(_BUCKETS, np.float32), float(np.log(p / (1 - p))))
-    row, bucket, value = _counts(toxic + unlabelled)
     n_pos, n = len(toxic), len(toxic) + len(unlabelled)
+    row, bucket, value = _counts(toxic)
     # Only what several toxic texts hold can speak for toxicity.
-    held = np.bincount(bucket[row < n_pos], minlength=_BUCKETS) >= least_texts
+    held = np.bincount(bucket, minlength=_BUCKETS) >= least_texts
     keep = held[bucket]
-    used, column = np.unique(bucket[keep], return_inverse=True)
-    row, value = row[keep], value[keep]
+    other_row, other_bucket, other_value = _counts(unlabelled, held)
+    row = np.concatenate([row[keep], other_row + np.int32(n_pos)])
+    bucket, value = np.concatenate([bucket[keep], other_bucket]), np.concatenate([value[keep], other_value])
+    used = np.flatnonzero(held)
+    column = (np.cumsum(held) - 1).astype(np.int32)[bucket]
     w = np.zeros(len(used) + 1)
     first, second = np.zeros_like(w), np.zeros_like(w)
     pos = np.arange(n) < n_pos
