@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SAMPLE_STEPS = 1 << 40
+ROWS_AT_ONCE = 256  # texts of a batch that a worker holds as Python strings
 
 
 def text_function(compute: Callable[[list[str]], list], fields: list[tuple[str, str, pa.DataType]]):
@@ -20,12 +21,15 @@ def text_function(compute: Callable[[list[str]], list], fields: list[tuple[str,
     """
     kind = "struct<" + ",".join(f"{name}:{spark_type}" for name, spark_type, _ in fields) + ">"
 
-    def run(column: pa.Array) -> pa.Array:
+    def part(column: pa.Array) -> pa.Array:
         texts = [t or "" for t in column.to_pylist()]
         arrays = [a if isinstance(a, pa.Array) else pa.array(a, t)
                   for a, (_, _, t) in zip(compute(texts), fields, strict=True)]
         return pa.StructArray.from_arrays(arrays, names=[name for name, _, _ in fields])
 
+    def run(column: pa.Array) -> pa.Array:
+        return pa.concat_arrays([part(column.slice(i, ROWS_AT_ONCE)) for i in range(0, max(len(column), 1), ROWS_AT_ONCE)])
+
     run.__annotations__ = {"column": pa.Array, "return": pa.Array}
     return F.arrow_udf(run, kind)
 

@@ -20,7 +20,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkcast.llm.columns import add_fields
+from forkcast.llm.columns import ROWS_AT_ONCE, add_fields
 from forkcast.llm.textarrays import mix, slices
 
 _SPACE = "▁"  # stands for a space in pieces
@@ -229,7 +229,9 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", key: str
     shared = docs.sparkSession.sparkContext.broadcast(PieceSampler(model_file, sharpness, seed))
 
     def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        return shared.value.encode([t or "" for t in texts.to_pylist()], np.asarray(keys))
+        parts = [(texts.slice(i, ROWS_AT_ONCE), keys.slice(i, ROWS_AT_ONCE))
+                 for i in range(0, max(len(texts), 1), ROWS_AT_ONCE)]
+        return pa.concat_arrays([shared.value.encode([x or "" for x in t.to_pylist()], np.asarray(k)) for t, k in parts])
 
     encode.__annotations__ = {"texts": pa.Array, "keys": pa.Array, "return": pa.Array}
     ids = F.arrow_udf(encode, "array<int>")(F.col(text), F.xxhash64(F.col(key)))

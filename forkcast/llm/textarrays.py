@@ -54,7 +54,7 @@ def _power(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
-def slices(texts: list[str], max_chars: int = 1_000_000) -> Iterator[tuple[int, int]]:
+def slices(texts: list[str], max_chars: int = 400_000) -> Iterator[tuple[int, int]]:
     """Ranges of ``texts`` with about ``max_chars`` characters each; a longer
     text gets a range of its own."""
     begin = size = 0
