@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,7 +63,7 @@ def fit_implicit_als(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _part_report(model: HybridModel, rows: DataFrame, part: str) -> DataFrame:
-    pred = model.predict(rows, "drop")
+    pred = model.predict(rows, "drop").checkpoint()
     n_all = rows.agg(F.count(F.lit(1)).alias("_all"))
     size = pred.agg(F.count(F.lit(1)).alias("n_ratings"), F.count_distinct("user_key").alias("n_users"),
                     F.count_distinct("biz_key").alias("n_items"))
@@ -87,60 +87,100 @@ def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SWEEP_RANKS = (1, 5, 10, 25, 50, 100, 175, 250)
+SWEEP_REGULARIZATION = (0.001, 0.0025, 0.005, 0.01, 0.025, 0.05, 0.1, 0.25, 0.5, 1.0)
+_BIAS_SETTINGS = {"bias", "item_damping", "user_damping", "factorize"}
+_COLUMN_TYPES = {bool: "boolean", int: "int", float: "double", str: "string"}
 
 
 def _ndcg10(model: HybridModel, rows: DataFrame) -> float:
     return M.ndcg_loss(model.predict(rows, "drop"), k=10).first()["loss"]
 
 
+def _rmse(model: HybridModel, rows: DataFrame) -> float:
+    return M.error_summary(model.predict(rows, "drop")).first()["rmse"]
+
+
+def validation_curve(train: DataFrame, test: DataFrame, setting: str, values, params: HybridParams,
+                     base: HybridParams, score=_rmse, name: str = "rmse") -> DataFrame:
+    """One row per value of any one model setting: the score (lower is better) on
+    both parts, the same for the ``base`` model, and which value is best.
+
+    Settings of the factorization share one computation of the biases. A part
+    without scored rows has NULL scores.
+    """
+    train, test = train.checkpoint(), test.checkpoint()
+    fitted = fit_hybrid(train, base)
+    base_train, base_test = score(fitted, train), score(fitted, test)
+    points = [replace(params, **{setting: v}) for v in values]
+    models = (fit_hybrid(train, p) for p in points) if setting in _BIAS_SETTINGS else fit_sweep(train, points)
+    rows = [(v, score(m, train), score(m, test)) for v, m in zip(values, models)]
+    best = min((x for x in rows if x[2] is not None), key=lambda x: (x[2], x[0]), default=(None,))[0]
+
+    def gap(a, b):
+        return None if a is None or b is None else a - b
+
+    out = [(v, a, b, base_train, base_test, gap(a, base_train), gap(b, base_test), v == best) for v, a, b in rows]
+    return train.sparkSession.createDataFrame(
+        out, f"{setting} {_COLUMN_TYPES[type(values[0])]}, train_{name} double, test_{name} double, "
+             "base_train double, base_test double, gap_train double, gap_test double, is_best boolean")
+
+
 def validation_curve_rank(spark: SparkSession, data_dir: str, ranks=SWEEP_RANKS) -> DataFrame:
     """NDCG@10 loss on train and test for each factorization rank, against the
     bias-only baseline, and the best rank."""
-    r = _supported(spark, data_dir, 10, 10)
-    train, test = P.split_ratings(r, 0.75, 42)
-    train = train.checkpoint(eager=True)
-    test = test.checkpoint(eager=True)
-    base = fit_hybrid(train, HybridParams(bias="stderr", factorize=False))
-    base_train, base_test = _ndcg10(base, train), _ndcg10(base, test)
-    sweep = [HybridParams(bias="stderr", rank=rank, reg_param=0.1, max_iter=10, seed=42) for rank in ranks]
-    rows = [(rank, _ndcg10(m, train), _ndcg10(m, test)) for rank, m in zip(ranks, fit_sweep(train, sweep))]
-    scored = [x for x in rows if x[2] is not None]
-    best = min(scored, key=lambda x: (x[2], x[0]))[0] if scored else None
+    train, test = P.split_ratings(_supported(spark, data_dir, 10, 10), 0.75, 42)
+    return validation_curve(train, test, "rank", ranks, HybridParams(bias="stderr", reg_param=0.1, max_iter=10, seed=42),
+                            HybridParams(bias="stderr", factorize=False), _ndcg10, "loss")
 
-    def gap(a, b):
-        return None if a is None or b is None else a - b
 
-    out = [(rk, tr, te, base_train, base_test, gap(tr, base_train), gap(te, base_test), rk == best)
-           for rk, tr, te in rows]
-    return spark.createDataFrame(out, "rank int, train_loss double, test_loss double, base_train double, "
-                                      "base_test double, gap_train double, gap_test double, is_best boolean")
+def validation_curve_regularization(spark: SparkSession, data_dir: str, values=SWEEP_REGULARIZATION,
+                                    rank: int = 250) -> DataFrame:
+    """RMSE on two halves of the well-supported ratings for each regularization of
+    the hybrid model (both dampings 2), against undamped biases alone."""
+    train, test = P.split_ratings(_supported(spark, data_dir, 10, 10), 0.5, 42)
+    params = HybridParams(bias="stderr", item_damping=2.0, user_damping=2.0, rank=rank, max_iter=10, seed=42)
+    base = HybridParams(bias="stderr", item_damping=0.0, user_damping=0.0, factorize=False)
+    return validation_curve(train, test, "reg_param", values, params, base)
+
+
+# Range of each searched setting: (kind, lowest, highest).
+SEARCH_SPACE = {
+    "rank": ("int", 1, 250),
+    "reg_param": ("log", 0.001, 5.0),
+    "item_damping": ("log", 0.001, 10.0),
+    "user_damping": ("log", 0.001, 10.0),
+    "max_iter": ("int_log", 1, 15),
+}
+
 
+def draw_value(u: float, kind: str, low: float, high: float) -> float | int:
+    """The value at ``u`` (0 to 1) of an integer-uniform ('int'), log-uniform
+    ('log') or integer-log-uniform ('int_log') range, both ends included."""
+    if kind == "int":
+        return min(low + int(u * (high - low + 1)), high)
+    if kind == "log":
+        return low * (high / low) ** u
+    # Each whole number has the share of the logarithmic range from itself to the next one.
+    return min(int(low * ((high + 1) / low) ** u), high)
 
-def draw_points(n: int, seed: int = 42) -> list[dict]:
-    """n settings drawn from the search space by a seeded hash (reproducible):
-    rank integer-uniform on 1..250, regularization log-uniform on 0.001..5,
-    dampings log-uniform on 0.001..10."""
-    def u(i, name):
-        h = hashlib.md5(f"{seed}:{i}:{name}".encode()).hexdigest()[:8]
-        return int(h, 16) / 2**32
 
-    def loguni(x, lo, hi):
-        return math.exp(math.log(lo) + x * (math.log(hi) - math.log(lo)))
+def draw_points(n: int, seed: int = 42, space: dict = SEARCH_SPACE) -> list[dict]:
+    """n settings drawn from the search space by a seeded hash (reproducible)."""
+    def u(i: int, name: str) -> float:
+        return int(hashlib.md5(f"{seed}:{i}:{name}".encode()).hexdigest()[:8], 16) / 2**32
 
-    return [{"rank": 1 + int(u(i, "rank") * 250), "reg_param": loguni(u(i, "reg"), 1e-3, 5.0),
-             "item_damping": loguni(u(i, "item"), 1e-3, 10.0), "user_damping": loguni(u(i, "user"), 1e-3, 10.0)}
-            for i in range(n)]
+    return [{name: draw_value(u(i, name), *bounds) for name, bounds in space.items()} for i in range(n)]
 
 
 def score_setting(train: DataFrame, valid: DataFrame, point: dict, seed: int = 42) -> float:
     """Fit the hybrid model at one setting and return its validation NDCG@10 loss."""
     params = HybridParams(bias="stderr", rank=int(point["rank"]), reg_param=float(point["reg_param"]),
                           item_damping=float(point["item_damping"]), user_damping=float(point["user_damping"]),
-                          max_iter=10, seed=seed)
+                          max_iter=int(point.get("max_iter", 10)), seed=seed)
     return _ndcg10(fit_hybrid(train, params), valid)
 
 
-def random_search(spark: SparkSession, data_dir: str, n: int = 4, seed: int = 42) -> DataFrame:
+def random_search(spark: SparkSession, data_dir: str, n: int = 10, seed: int = 42) -> DataFrame:
     """Score randomly drawn hybrid settings, one fit per point, on a validation split
     of users and businesses with more than 9 ratings."""
     r = _supported(spark, data_dir, 9, 9)
@@ -149,10 +189,10 @@ def random_search(spark: SparkSession, data_dir: str, n: int = 4, seed: int = 42
     valid = valid.checkpoint(eager=True)
     rows = []
     for i, pt in enumerate(draw_points(n, seed)):
-        rows.append((i, pt["rank"], pt["reg_param"], pt["item_damping"], pt["user_damping"],
+        rows.append((i, pt["rank"], pt["reg_param"], pt["item_damping"], pt["user_damping"], pt["max_iter"],
                      score_setting(train, valid, pt, seed)))
     return spark.createDataFrame(rows, "trial_no int, rank int, reg_param double, item_damping double, "
-                                       "user_damping double, loss double")
+                                       "user_damping double, max_iter int, loss double")
 
 
 def retrain_with_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
