@@ -72,7 +72,7 @@ class PieceSampler:
         """Which keys are in the table, and their places there."""
         row = self.bucket[(key >> np.uint64(64 - _BITS)).astype(np.int64)]
         row = np.minimum(row, len(self.keys) - 1)
-        low = np.flatnonzero(self.keys[row] < key)
+        low = np.flatnonzero((self.keys[row] < key) & (row < len(self.keys) - 1))
         while len(low):
             row[low] += 1
             low = low[row[low] < len(self.keys) - 1]

@@ -150,13 +150,23 @@ def test_segmentations_are_lossless_and_repeatable(spark):
     assert len({tuple(r["piece_ids"]) for r in pieces.encode_pieces(same, path, sharpness=0.3).collect()}) > 5
 
 
-def test_scores_equal_plain_backoff(spark):
+def test_keys_beyond_the_piece_table_are_not_found():
+    import numpy as np
+
+    sampler = pieces.PieceSampler(pieces.default_model())
+    last = sampler.keys[-1]
+    found, row = sampler._find(np.array([last + np.uint64(1), last, np.iinfo(np.uint64).max, 0], np.uint64))
+    assert found.tolist() == [1] and row.tolist() == [len(sampler.keys) - 1]
+
+
+@pytest.mark.parametrize("held", [1 << 20, 4, 1])
+def test_scores_equal_plain_backoff(spark, held):
     texts = {1: "a b a b c", 2: "a b d", 3: "", 4: None, 5: "e", 6: "a b a b c"}
     docs = table(spark, [(i, t, None, None, 0) for i, t in texts.items()])
     words = {i: (t or "").split() for i, t in texts.items()}
     one = Counter(w for t in words.values() for w in t)
     two = Counter(p for t in words.values() for p in zip(t, t[1:]))
-    for r in scoring.score_documents(docs).collect():
+    for r in scoring.score_documents(docs, held).collect():
         t = words[r["doc_id"]]
         assert r["n_words"] == len(t)
         if not t:
