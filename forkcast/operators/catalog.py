@@ -7,7 +7,7 @@ is a JSON object (``json_object_keys`` is NULL for anything else).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -144,36 +144,43 @@ def region_code_rows(area_codes: DataFrame) -> DataFrame:
             .select("area", "zip_code", (F.col("pos") + 1).cast("int").alias("position")))
 
 
-def canonical_values(df: DataFrame, column: str, max_edits: int = 2, min_ratio: int = 3) -> DataFrame:
+def canonical_values(df: DataFrame, column: str, area: Column, min_ratio: int = 3) -> DataFrame:
     """A replacement table for spelling variants of one column.
 
     First, values equal after lower-casing and dropping everything but
     letters and digits are one variant group, named by its most frequent
-    spelling (ties by the smaller value). Then a group whose normalized form
-    is within ``max_edits`` edits of a group at least ``min_ratio`` times as
-    frequent joins that group. Candidates are paired by an equi-join on the
-    first letter, never by a cross join. Returns (value, canonical) for the
-    values that change.
+    spelling (ties by the smaller value). Then a group that is one letter, or
+    two letters in the wrong order, away from another joins it if the other is
+    at least ``min_ratio`` times as frequent, both overall and in the areas where
+    most of the group's rows lie. So a typo is mended where the right name is at
+    home, and places with similar names elsewhere stay apart. Rows with a null
+    ``area`` are no evidence. Candidates meet in an equi-join on their area and
+    what is left of their name without one letter. Returns (value, canonical)
+    for the values that change.
     """
-    counts = (df.where(F.col(column).isNotNull())
-              .groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    placed = (df.where(F.col(column).isNotNull())
+              .groupBy(F.col(column).alias("value"), area.alias("area")).agg(F.count(F.lit(1)).alias("n"))
               .withColumn("norm", F.regexp_replace(F.lower("value"), r"[^\p{L}\p{N}]", "")))
-    w = Window.partitionBy("norm").orderBy(F.col("n").desc(), F.col("value").asc())
-    groups = (counts.withColumn("_rn", F.row_number().over(w))
-              .groupBy("norm")
-              .agg(F.sum("n").alias("gn"), F.min(F.when(F.col("_rn") == 1, F.col("value"))).alias("name")))
-    a = groups.select(F.col("norm").alias("a_norm"), F.col("gn").alias("a_n"), F.substring("norm", 1, 1).alias("_b"))
-    b = groups.select(F.col("norm").alias("b_norm"), F.col("gn").alias("b_n"), F.col("name").alias("b_name"),
-                      F.substring("norm", 1, 1).alias("_b"))
-    near = (a.join(b, "_b")
-            .where((F.col("a_norm") != F.col("b_norm")) & (F.length("a_norm") >= 4)
-                   & (F.col("b_n") >= F.lit(min_ratio) * F.col("a_n"))
-                   & (F.levenshtein("a_norm", "b_norm") <= max_edits)))
-    wn = Window.partitionBy("a_norm").orderBy(F.col("b_n").desc(), F.col("b_name").asc())
-    merged = (near.withColumn("_rn", F.row_number().over(wn)).where(F.col("_rn") == 1)
-              .select(F.col("a_norm").alias("norm"), F.col("b_name").alias("_target")))
-    names = (groups.join(merged, "norm", "left")
-             .select("norm", F.coalesce("_target", "name").alias("canonical")))
+    counts = placed.groupBy("value", "norm").agg(F.sum("n").alias("n"))
+    groups = counts.groupBy("norm").agg(F.sum("n").alias("rows"),
+                                        F.min_by("value", F.struct(-F.col("n"), "value")).alias("name"))
+    local = (placed.where(F.col("area").isNotNull() & (F.length("norm") > 1))
+             .groupBy("norm", "area").agg(F.sum("n").alias("n")))
+    shorter = F.transform(F.sequence(F.lit(1), F.length("norm")),
+                          lambda i: F.concat(F.col("norm").substr(F.lit(1), i - 1),
+                                             F.col("norm").substr(i + 1, F.length("norm"))))
+    keyed = local.withColumn("left", F.explode(F.array_distinct(F.array_append(shorter, F.col("norm")))))
+    other = keyed.select("area", "left", F.col("norm").alias("other"), F.col("n").alias("other_n"))
+    near = (keyed.join(other, ["area", "left"])
+            .where((F.col("norm") != F.col("other")) & (F.col("other_n") >= min_ratio * F.col("n")))
+            .select("norm", "other", "area", "n").distinct()
+            .groupBy("norm", "other").agg(F.sum("n").alias("together")))
+    targets = groups.select(F.col("norm").alias("other"), F.col("rows").alias("other_rows"), F.col("name").alias("target"))
+    merged = (near.join(local.groupBy("norm").agg(F.sum("n").alias("placed")), "norm")
+              .join(groups.select("norm", "rows"), "norm").join(targets, "other")
+              .where((2 * F.col("together") > F.col("placed")) & (F.col("other_rows") >= min_ratio * F.col("rows")))
+              .groupBy("norm").agg(F.min_by("target", F.struct(-F.col("other_rows"), "target")).alias("target")))
+    names = groups.join(merged, "norm", "left").select("norm", F.coalesce("target", "name").alias("canonical"))
     return (counts.join(names, "norm").where(F.col("value") != F.col("canonical"))
             .select("value", "canonical"))
 

@@ -63,8 +63,9 @@ def build_review_ratings(spark: SparkSession, data_dir: str, out_dir: str | None
     rest = restaurants(spark, data_dir)
     all_biz = read_table(spark, data_dir, "ext_businesses")
     fixed = rest
+    postal_area = F.nullif(F.substring(F.trim("postal_code"), 1, 3), F.lit(""))
     for col in ("city", "state"):
-        fixed = cat_ops.replace_values(fixed, col, cat_ops.canonical_values(all_biz, col))
+        fixed = cat_ops.replace_values(fixed, col, cat_ops.canonical_values(all_biz, col, postal_area))
     write_parquet(fixed, folder + "/restaurants")
     reviews = (read_table(spark, data_dir, "ext_reviews", ["review_id", "user_id", "business_id", "stars"])
                .join(rest.select("business_id"), "business_id", "left_semi"))

@@ -143,13 +143,20 @@ def test_closed_form_calibration_equals_window(spark):
 
 
 def test_canonical_values_merge_variants_and_typos(spark):
+    from pyspark.sql import functions as F
+
     from forkcast.operators.catalog import canonical_values, replace_values
-    # Made-up city spellings: case, spacing, punctuation and one-letter typos.
-    cities = ["Lake Town"] * 6 + ["lake town", "Lake Town ", "Lake Twon", "Laketown,"] + ["Oakvale"] * 3 + ["Oakvle"]
-    df = spark.createDataFrame([(c, i) for i, c in enumerate(cities)], "city string, id int")
-    m = {r["value"]: r["canonical"] for r in canonical_values(df, "city").collect()}
+    # Made-up city and state spellings: case, spacing, punctuation and typos, the first letter's included.
+    rows = [(c, "WA", "981") for c in ["Lake Town"] * 9 + ["lake town", "Lake Town ", "Lake Twon", "Laketown,", "Kake Town"]]
+    rows += [("Oakvale", "WA", "982")] * 3 + [("Oakvle", "WQ", "982"), (None, None, None), ("", "", "982")]
+    # A real place that is only named like another one, and a typo without a place.
+    rows += [("Welton", "OR", "970"), ("Wellton", "WA", "983"), ("Oakvalle", "WA", None)] + [("Wellton", "WA", "983")] * 8
+    df = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "city string, state string, area string, id int")
+    m = {r["value"]: r["canonical"] for r in canonical_values(df, "city", F.col("area")).collect()}
     assert m == {"lake town": "Lake Town", "Lake Town ": "Lake Town", "Lake Twon": "Lake Town",
-                 "Laketown,": "Lake Town", "Oakvle": "Oakvale"}
-    fixed = replace_values(df, "city", canonical_values(df, "city"))
-    assert {r["city"] for r in fixed.collect()} == {"Lake Town", "Oakvale"}
-    assert fixed.columns == ["city", "id"] or set(fixed.columns) == {"city", "id"}
+                 "Laketown,": "Lake Town", "Kake Town": "Lake Town", "Oakvle": "Oakvale"}
+    states = canonical_values(df, "state", F.col("area"))
+    assert [tuple(r) for r in states.collect()] == [("WQ", "WA")]
+    fixed = replace_values(df, "state", states)
+    assert {r["state"] for r in fixed.collect()} == {"WA", "OR", "", None}
+    assert fixed.count() == len(rows) and set(fixed.columns) == set(df.columns)
