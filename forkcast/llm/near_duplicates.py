@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ BANDS, BAND_ROWS = 36, 7  # a pair at similarity 0.8 shares a band with probabil
 COORDINATES = BANDS * BAND_ROWS
 _MARGIN = 0.11  # over four standard deviations of an estimate near 0.8
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
+_BLOCK_ROWS, _BLOCK_CHARS = 512, 2_000_000  # about as many of either side meet in one comparison
+_TILE = 4096
 
 
 def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -145,6 +148,11 @@ for _f in (_agreement, _exact):
     _f.__annotations__ = {"left": pa.Array, "right": pa.Array, "return": pa.Array}
 
 
+def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(print, text) of the fingerprints in ``wanted``, found by the key of a row that has the text."""
+    return docs.join(wanted, "key").select("print", "text").dropDuplicates(["print"])
+
+
 def _similar(pairs: DataFrame, signed: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) of fingerprints at or above the threshold. The sketches
     decide clear cases; the texts themselves decide those near the threshold."""
@@ -155,10 +163,9 @@ def _similar(pairs: DataFrame, signed: DataFrame, docs: DataFrame, threshold: fl
                      F.arrow_udf(_agreement, "double")("sketch_a", "sketch_b").alias("estimate"))
              .where(F.col("estimate") >= threshold - _MARGIN).checkpoint())
     close = rated.where(F.col("estimate") < threshold + _MARGIN)
-    wanted = close.select(F.explode(F.array("key_a", "key_b")).alias("key")).distinct()
-    sign = text_function(lambda texts: sign_texts(texts)[:1], _sign[:1])
-    texts = docs.join(wanted, "key", "left_semi").select(sign("text")["print"].alias("print"), "text")
-    texts = texts.dropDuplicates(["print"])
+    texts = _texts(docs, close.select(F.explode(F.array(F.struct(F.col("a").alias("print"), F.col("key_a").alias("key")),
+                                                        F.struct(F.col("b").alias("print"), F.col("key_b").alias("key")))))
+                   .select("col.*").distinct())
     exact = (close.select("a", "b").join(texts.select(F.col("print").alias("a"), F.col("text").alias("text_a")), "a")
              .join(texts.select(F.col("print").alias("b"), F.col("text").alias("text_b")), "b")
              .select("a", "b", F.arrow_udf(_exact, "double")("text_a", "text_b").alias("similarity"))
@@ -177,35 +184,92 @@ def _leaders(members: DataFrame) -> DataFrame:
             .where("leader != last").select("bucket", "leader"))
 
 
+def _link_block(block: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """Links (a, b) that hold together what the pairs of a block at or above the
+    threshold do, at most one per text. All pairs are compared exactly: each
+    occurrence of a shingle is an element of its own, so the elements that two
+    texts share are the product of their rows in a table of zeros and ones."""
+    n, node = len(block), block["print"].to_numpy()
+    text, shingle, weight = shingles(block["text"].tolist())
+    times = weight.astype(np.int64)
+    level = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    owner = np.repeat(text, times)
+    _, element, owners = np.unique(mix(np.repeat(shingle, times) ^ mix(level.astype(np.uint64))),
+                                   return_inverse=True, return_counts=True)
+    common = owners[element] > 1
+    owner, element = owner[common], np.unique(element[common], return_inverse=True)[1]
+    order = np.argsort(element, kind="stable")
+    owner, element = owner[order], element[order]
+    shared = np.zeros((n, n))
+    for begin in range(0, element[-1] + 1 if len(element) else 0, _TILE):
+        a, b = np.searchsorted(element, [begin, begin + _TILE])
+        table = np.zeros((n, min(_TILE, element[-1] + 1 - begin)), np.float32)
+        table[owner[a:b], element[a:b] - begin] = 1
+        shared += table @ table.T
+    size = np.bincount(text, weight, n)
+    linked = shared / np.maximum(size[:, None] + size - shared, 1) >= threshold
+    np.fill_diagonal(linked, True)
+    root, before = np.arange(n), None
+    while not np.array_equal(root, before):
+        root, before = np.where(linked, root, n).min(1), root
+    joined = root != np.arange(n)
+    return pd.DataFrame({"a": node[root[joined]], "b": node[joined]})
+
+
+def _other_links(members: DataFrame, links: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+    """The links (a, b) still missing within buckets that ``links`` leave in several components.
+
+    A missing link has at least one end outside the bucket's largest component.
+    So blocks of those outside meet blocks of all members, and what is joined
+    already isn't compared with itself. Of buckets with the same members one is
+    enough.
+    """
+    placed = (members.join(connected_components(links), F.col("print") == F.col("node"), "left")
+              .select("bucket", "print", "key", "chars", F.coalesce("component", "print").alias("component")).checkpoint())
+    part = F.struct("n", "component", "chars")
+    sizes = (placed.groupBy("bucket", "component")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("chars").alias("chars"), F.bit_xor(F.xxhash64("print")).alias("mark"))
+             .groupBy("bucket").agg(F.max(part).alias("main"), F.sum("n").alias("n"), F.sum("chars").alias("chars"),
+                                    F.bit_xor("mark").alias("mark"), F.count(F.lit(1)).alias("parts"))
+             .where("parts > 1 and n > 2").dropDuplicates(["mark", "n"]))  # two members have been compared
+
+    def blocks(n, chars):
+        return F.ceil(F.greatest(n / _BLOCK_ROWS, chars / _BLOCK_CHARS, F.lit(1)))
+
+    sizes = sizes.select("bucket", F.col("main.component").alias("main"), blocks(F.col("n"), F.col("chars")).alias("homes"),
+                         blocks(F.col("n") - F.col("main.n"), F.col("chars") - F.col("main.chars")).alias("guests"))
+    home, guest = F.pmod(F.xxhash64("print"), "homes"), F.pmod(F.xxhash64("print"), "guests")
+    as_home = F.transform(F.sequence(F.lit(0), F.col("guests") - 1), lambda g: F.struct(home.alias("home"), g.cast("long").alias("guest")))
+    as_guest = F.transform(F.sequence(F.lit(0), F.col("homes") - 1), lambda h: F.struct(h.cast("long").alias("home"), guest.alias("guest")))
+    meets = F.when(F.col("component") == F.col("main"), as_home).otherwise(F.array_union(as_home, as_guest))
+    dealt = placed.join(sizes, "bucket").select("bucket", "print", "key", F.explode(meets).alias("meets")).checkpoint()
+    texts = _texts(docs, dealt.select("print", "key").distinct())
+    return (dealt.select("bucket", "print", "meets.*").join(texts, "print").groupBy("bucket", "home", "guest")
+            .applyInPandas(lambda block: _link_block(block, threshold), "a long, b long"))
+
+
 def find_near_duplicates(docs: DataFrame, threshold: float = 0.8, text: str = "text", key: str = "doc_id") -> DataFrame:
     """(key, print, component) for every row: component is equal for documents
     joined by a chain of pairs at or above ``threshold``.
 
     Texts with the same shingles count as one from the start. In each band
-    bucket, every text is compared with the first one. Buckets in which some are
-    unlike the first are divided by a second band, which similar texts share as
-    well, and compared again; so no bucket gives rise to all its pairs.
+    bucket, every text is compared with the first one, which joins most groups.
+    Where a bucket still holds several components, its texts are compared
+    with each other, block against block within tasks, and only links that join
+    leave them; so no bucket gives rise to a table of all its pairs.
     Texts without words (or null) have null print and component and are like
     nothing.
     """
     shared_dir(docs.sparkSession)
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     signed = (source.withColumn("s", text_function(sign_texts, _sign)(F.col("text")))
-              .select("key", "s.*").checkpoint())
+              .select("key", "s.*", F.length("text").alias("chars")).checkpoint())
     unique = signed.where("print is not null").dropDuplicates(["print"]).checkpoint()
-    members = unique.select("print", F.posexplode("bands").alias("place", "bucket"))
+    members = unique.select("print", "key", "chars", F.explode("bands").alias("bucket"))
     together = members.join(_leaders(members), "bucket").checkpoint()
     pairs = _leader_pairs(together).checkpoint()
     links = _similar(pairs, unique, source, threshold).checkpoint()
-
-    unlike = (together.where("print != leader")
-              .join(links, (F.col("leader") == F.col("a")) & (F.col("print") == F.col("b")), "left_anti"))
-    rest = (together.select("bucket", "place", "print").join(unlike.select("bucket").distinct(), "bucket", "left_semi")
-            .join(unique.select("print", "bands"), "print")
-            .withColumn("second", F.explode(F.slice("bands", F.col("place") + 2, BANDS)))
-            .select(F.xxhash64("bucket", "second").alias("bucket"), "print"))
-    finer = _leader_pairs(rest.join(_leaders(rest), "bucket")).join(pairs, ["a", "b"], "left_anti")
-    found = connected_components(links.union(_similar(finer, unique, source, threshold)))
+    found = connected_components(links.union(_other_links(together, links, source, threshold)))
     return (signed.select("key", "print").join(found, F.col("print") == F.col("node"), "left")
             .select(F.col("key").alias(key), "print", F.coalesce("component", "print").alias("component")))
 

@@ -119,6 +119,27 @@ def test_near_duplicates_equal_brute_force(spark):
     assert len(kept) == len(set(group))
 
 
+def test_copies_alike_only_through_their_original_are_one_group(spark):
+    # Made-up text: each copy has four words changed, so it is 0.81 like the original and mostly under 0.8 like others.
+    r = random.Random(11)
+    original = [f"w{i}" for i in range(200)]
+    texts = [" ".join(original)]
+    for i in range(300):
+        copy = list(original)
+        for n, place in enumerate(r.sample(range(5, 195, 6), 4)):
+            copy[place] = f"x{i}y{n}"
+        texts.append(" ".join(copy))
+    texts += [prose("aa", 100, i) for i in range(20)]
+    found = near_duplicates.find_near_duplicates(table(spark, [(i, t, None, None, 0) for i, t in enumerate(texts)]))
+    sizes = Counter(x["component"] for x in found.collect())
+    assert sorted(sizes.values()) == [1] * 20 + [301]
+
+
+def test_blocks_of_a_large_group_meet(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_BLOCK_ROWS", 7)
+    test_copies_alike_only_through_their_original_are_one_group(spark)
+
+
 def test_mixture_fills_capped_targets(spark):
     sizes = {"a": 400, "b": 200, "c": 4000, None: 800}
     rows = [(i * 10000 + n, "w " * 10, None, s, 0) for i, (s, size) in enumerate(sizes.items()) for n in range(size // 10)]
