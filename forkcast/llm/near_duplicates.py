@@ -149,22 +149,22 @@ for _f in (_agreement, _exact):
 
 
 def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(print, text) of the fingerprints in ``wanted``, found by the key of a row that has the text."""
-    return docs.join(wanted, "key").select("print", "text").dropDuplicates(["print"])
+    """(print, text) of the fingerprints in ``wanted``, found by the hash of a row that has the text."""
+    return docs.join(wanted, "row").select("print", "text").dropDuplicates(["print"])
 
 
 def _similar(pairs: DataFrame, signed: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) of fingerprints at or above the threshold. The sketches
     decide clear cases; the texts themselves decide those near the threshold."""
-    side = [signed.select(F.col("print").alias(x), F.col("sketch").alias(f"sketch_{x}"), F.col("key").alias(f"key_{x}"))
+    side = [signed.select(F.col("print").alias(x), F.col("sketch").alias(f"sketch_{x}"), F.col("row").alias(f"row_{x}"))
             for x in "ab"]
     rated = (pairs.join(side[0], "a").join(side[1], "b")
-             .select("a", "b", "key_a", "key_b",
+             .select("a", "b", "row_a", "row_b",
                      F.arrow_udf(_agreement, "double")("sketch_a", "sketch_b").alias("estimate"))
              .where(F.col("estimate") >= threshold - _MARGIN).checkpoint())
     close = rated.where(F.col("estimate") < threshold + _MARGIN)
-    texts = _texts(docs, close.select(F.explode(F.array(F.struct(F.col("a").alias("print"), F.col("key_a").alias("key")),
-                                                        F.struct(F.col("b").alias("print"), F.col("key_b").alias("key")))))
+    texts = _texts(docs, close.select(F.explode(F.array(F.struct(F.col("a").alias("print"), F.col("row_a").alias("row")),
+                                                        F.struct(F.col("b").alias("print"), F.col("row_b").alias("row")))))
                    .select("col.*").distinct())
     exact = (close.select("a", "b").join(texts.select(F.col("print").alias("a"), F.col("text").alias("text_a")), "a")
              .join(texts.select(F.col("print").alias("b"), F.col("text").alias("text_b")), "b")
@@ -225,7 +225,7 @@ def _other_links(members: DataFrame, links: DataFrame, docs: DataFrame, threshol
     enough.
     """
     placed = (members.join(connected_components(links), F.col("print") == F.col("node"), "left")
-              .select("bucket", "print", "key", "chars", F.coalesce("component", "print").alias("component")).checkpoint())
+              .select("bucket", "print", "row", "chars", F.coalesce("component", "print").alias("component")).checkpoint())
     part = F.struct("n", "component", "chars")
     sizes = (placed.groupBy("bucket", "component")
              .agg(F.count(F.lit(1)).alias("n"), F.sum("chars").alias("chars"), F.bit_xor(F.xxhash64("print")).alias("mark"))
@@ -242,8 +242,8 @@ def _other_links(members: DataFrame, links: DataFrame, docs: DataFrame, threshol
     as_home = F.transform(F.sequence(F.lit(0), F.col("guests") - 1), lambda g: F.struct(home.alias("home"), g.cast("long").alias("guest")))
     as_guest = F.transform(F.sequence(F.lit(0), F.col("homes") - 1), lambda h: F.struct(h.cast("long").alias("home"), guest.alias("guest")))
     meets = F.when(F.col("component") == F.col("main"), as_home).otherwise(F.array_union(as_home, as_guest))
-    dealt = placed.join(sizes, "bucket").select("bucket", "print", "key", F.explode(meets).alias("meets")).checkpoint()
-    texts = _texts(docs, dealt.select("print", "key").distinct())
+    dealt = placed.join(sizes, "bucket").select("bucket", "print", "row", F.explode(meets).alias("meets")).checkpoint()
+    texts = _texts(docs, dealt.select("print", "row").distinct())
     return (dealt.select("bucket", "print", "meets.*").join(texts, "print").groupBy("bucket", "home", "guest")
             .applyInPandas(lambda block: _link_block(block, threshold), "a long, b long"))
 
@@ -262,10 +262,11 @@ def find_near_duplicates(docs: DataFrame, threshold: float = 0.8, text: str = "t
     """
     shared_dir(docs.sparkSession)
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    source = source.withColumn("row", F.xxhash64("key", "text"))  # a key may be null
     signed = (source.withColumn("s", text_function(sign_texts, _sign)(F.col("text")))
-              .select("key", "s.*", F.length("text").alias("chars")).checkpoint())
+              .select("key", "row", "s.*", F.length("text").alias("chars")).checkpoint())
     unique = signed.where("print is not null").dropDuplicates(["print"]).checkpoint()
-    members = unique.select("print", "key", "chars", F.explode("bands").alias("bucket"))
+    members = unique.select("print", "row", "chars", F.explode("bands").alias("bucket"))
     together = members.join(_leaders(members), "bucket").checkpoint()
     pairs = _leader_pairs(together).checkpoint()
     links = _similar(pairs, unique, source, threshold).checkpoint()

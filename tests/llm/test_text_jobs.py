@@ -135,6 +135,14 @@ def test_copies_alike_only_through_their_original_are_one_group(spark):
     assert sorted(sizes.values()) == [1] * 20 + [301]
 
 
+def test_near_duplicates_without_a_key_are_found(spark):
+    words = prose("aa", 200, 7).split()
+    copy = [f"changed{i}" if i in (20, 60, 100, 140) else w for i, w in enumerate(words)]  # 0.81 alike
+    rows = [(None, " ".join(words), None, None, 0), (None, " ".join(copy), None, None, 0)]
+    found = near_duplicates.find_near_duplicates(table(spark, rows)).collect()
+    assert len(found) == 2 and found[0]["component"] == found[1]["component"]
+
+
 def test_blocks_of_a_large_group_meet(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "_BLOCK_ROWS", 7)
     test_copies_alike_only_through_their_original_are_one_group(spark)
