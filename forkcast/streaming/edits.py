@@ -33,9 +33,13 @@ def edit_stream(spark: SparkSession, source: str, files_per_trigger: int | None
     return reader.parquet(source)
 
 
-def rows_too_late(query) -> int:
-    """Rows that a finished query's watermark has shut out."""
-    return sum(op["numRowsDroppedByWatermark"] for p in query.recentProgress for op in p["stateOperators"])
+def rows_too_late(query) -> dict[int, int]:
+    """Rows that a query's watermark has shut out, by micro-batch, as far as the query still reports them."""
+    late: dict[int, int] = {}
+    for p in query.recentProgress:
+        n = sum(op["numRowsDroppedByWatermark"] for op in p["stateOperators"])
+        late[p["batchId"]] = max(n, late.get(p["batchId"], 0))
+    return late
 
 
 def current_ratings_query(edits: DataFrame, out_dir: str):
@@ -74,7 +78,12 @@ def stream_rating_edits(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def activity_query(edits: DataFrame, out_dir: str, lateness: str = "3 days"):
-    """Hourly counts per business, redeliveries counted once, state bounded by the watermark."""
+    """Hourly counts per business, redeliveries counted once, state bounded by the watermark.
+
+    Returns the query and the rows that came too late, by micro-batch. A query
+    reports its latest micro-batches only, so each one notes those before it.
+    """
+    running, late = [], {}
     dedup = (edits.withWatermark("edited_at", lateness)
              .dropDuplicatesWithinWatermark(["edit_id"]))
     valid = is_star_rating(F.col("stars"))
@@ -89,10 +98,13 @@ def activity_query(edits: DataFrame, out_dir: str, lateness: str = "3 days"):
     def apply(batch: DataFrame, batch_id: int):
         write_batch(batch.select(F.col("win.start").alias("window_start"), "biz_key", "n_edits",
                                  "n_visitors", "n_clears", "_s", "_c"), deltas, batch_id)
+        for query in running:
+            late.update(rows_too_late(query))
 
-    return (agg.writeStream.outputMode("update").foreachBatch(apply)
-            .option("checkpointLocation", out_dir + "/checkpoint")
-            .trigger(availableNow=True).start())
+    running.append(agg.writeStream.outputMode("update").foreachBatch(apply)
+                   .option("checkpointLocation", out_dir + "/checkpoint")
+                   .trigger(availableNow=True).start())
+    return running[0], late
 
 
 def edit_activity(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -115,9 +127,9 @@ def stream_edit_activity(spark: SparkSession, data_dir: str, out_dir: str | None
     be short of them: that is an error, never a silent loss.
     """
     out = out_dir or new_output_dir(spark, "edit_activity")
-    q = activity_query(edit_stream(spark, source or stream_path(data_dir, "rating_edits"), files_per_trigger), out)
+    q, noted = activity_query(edit_stream(spark, source or stream_path(data_dir, "rating_edits"), files_per_trigger), out)
     q.awaitTermination()
-    late = rows_too_late(q)
+    late = sum((noted | rows_too_late(q)).values())
     if late:
         raise RuntimeError(f"{late} edits arrived too late to be counted in {out}; read the files in arrival order, "
                            "or the whole backlog as one micro-batch into a new folder")

@@ -1,5 +1,6 @@
 import os
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -53,6 +54,21 @@ def test_edit_activity_of_unordered_files_is_whole_or_an_error(spark, sf_dir, tm
         SE.stream_edit_activity(spark, sf_dir, str(tmp_path / "split"), source=src, files_per_trigger=1)
 
 
+def test_late_edits_of_early_batches_are_an_error(spark, sf_dir, tmp_path):
+    src = split_table(os.path.join(sf_dir, "rating_edits.parquet"), str(tmp_path / "e"), "received_at", 4)
+    for i, part in enumerate((3, 0, 1, 2)):  # the newest edits come first
+        os.utime(os.path.join(src, f"part-{part:03d}.parquet"), (1_600_000_000 + i, 1_600_000_000 + i))
+    edits = pq.read_table(src)
+    newest = edits.filter(pc.equal(edits["edited_at"], pc.max(edits["edited_at"])))
+    pq.write_table(newest, os.path.join(src, "part-004.parquet"))  # nothing is late in the last file
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", 2)  # one is kept
+    try:
+        with pytest.raises(RuntimeError, match="too late"):
+            SE.stream_edit_activity(spark, sf_dir, str(tmp_path / "out"), source=src, files_per_trigger=1)
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+
+
 def test_page_stream_equals_batch_and_resumes(spark, sf_dir, tmp_path):
     src = split_table(os.path.join(sf_dir, "review_pages.parquet"), str(tmp_path / "pages"), "fetched_at", 3)
     out = str(tmp_path / "out")
