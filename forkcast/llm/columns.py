@@ -37,9 +37,10 @@ def text_function(compute: Callable[[list[str]], list], fields: list[tuple[str,
 def add_fields(df: DataFrame, result: Column, names: list[str]) -> DataFrame:
     """``df`` with the fields ``names`` of a struct column; a column of ``df``
     that has one of these names is replaced."""
-    held = df.select(*[F.col(f"`{c}`") for c in df.columns if c.lower() not in {n.lower() for n in names}],
-                     result.alias("_result"))
-    return held.select(*[F.col(f"`{c}`") for c in held.columns[:-1]], *[F.col(f"_result.{n}") for n in names])
+    kept = [c for c in df.columns if c.lower() not in {n.lower() for n in names}]
+    held = "_".join(["_result", *kept]).lower()  # longer than, so unlike, every column
+    joined = df.select(*[F.col(f"`{c}`") for c in kept], result.alias(held))
+    return joined.select(*[F.col(f"`{c}`") for c in kept], *[F.col(f"`{held}`.{n}") for n in names])
 
 
 def keyed_sample(df: DataFrame, key: str, share: Column | float, seed: int = 0) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import sys
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -98,6 +98,15 @@ class Words:
         return mix((self._sums[end] - self._sums[start]) * down[start])
 
 
+def span_sums(points: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function of (start, end) that hashes spans of ``points``, an array of
+    bytes or code points: equal for equal contents."""
+    up, down = _power(len(points) + 1)
+    sums = np.zeros(len(points) + 1, np.uint64)
+    np.cumsum(_letter_values()[points] * up[:len(points)], out=sums[1:])
+    return lambda start, end: mix((sums[end] - sums[start]) * down[start])
+
+
 def rolling_hash(values: np.ndarray, width: int) -> np.ndarray:
     """Hashes of each run of ``width`` successive 64-bit values, in order."""
     if len(values) < width:
