@@ -29,14 +29,18 @@ def publish(model: HybridModel, spark: SparkSession, job: str, out_dir: str | No
     return path, HybridModel.load(spark, path)
 
 
+def fit_served_model(spark: SparkSession, data_dir: str) -> HybridModel:
+    """The served model: users with more than 1 and businesses with more than 9 ratings."""
+    return fit_hybrid(_supported(spark, data_dir, 1, 9), PUBLISH_PARAMS)
+
+
 def fit_publish_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the served model on well-supported page ratings and publish its tables.
 
     Users with more than 1 and businesses with more than 9 ratings (one
     pass); stderr biases; ALS rank 158, regularization 0.01, 10 iterations.
     """
-    r = _supported(spark, data_dir, 1, 9)
-    _, loaded = publish(fit_hybrid(r, PUBLISH_PARAMS), spark, "published_model", out_dir)
+    _, loaded = publish(fit_served_model(spark, data_dir), spark, "published_model", out_dir)
     return side_table(loaded).select("side", "key", "bias", "n_ratings", "features")
 
 
@@ -195,18 +199,24 @@ def random_search(spark: SparkSession, data_dir: str, n: int = 10, seed: int = 4
                                        "user_damping double, max_iter int, loss double")
 
 
-def retrain_with_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge visitors' rating edits into the page ratings, store the merged table,
-    then refit and publish the served model on it."""
+def retrain(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+            params: HybridParams = PUBLISH_PARAMS) -> tuple[str, DataFrame, HybridModel]:
+    """Merges visitors' rating edits into the page ratings, stores the merged
+    table, refits and publishes the served model on it. Returns the run's folder,
+    the stored ratings and the published model."""
     base = page_ratings(spark, data_dir)
     edits = read_table(spark, data_dir, "rating_edits", ["edit_id", "visitor_key", "biz_key", "stars", "edited_at"])
     merged = apply_edits(base, edits.dropDuplicates(["edit_id"]))
     folder = new_output_dir(spark, "edited_ratings", out_dir)
     write_parquet(merged, folder + "/ratings")
     stored = spark.read.parquet(folder + "/ratings")
-    model = fit_hybrid(filter_support(stored, 1, 9), PUBLISH_PARAMS)
-    model.save(folder + "/model")
-    return stored
+    fit_hybrid(filter_support(stored, 1, 9), params).save(folder + "/model")
+    return folder, stored, HybridModel.load(spark, folder + "/model")
+
+
+def retrain_with_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The page ratings merged with visitors' edits, after retraining on them."""
+    return retrain(spark, data_dir, out_dir)[1]
 
 
 # Reference SQL (DuckDB) over the stored tables plus the view raw_page_ratings.

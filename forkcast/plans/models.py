@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forkcast.functions.columns import dot
 from forkcast.operators import bias as B
 from forkcast.operators import predict as P
 from forkcast.operators.topk import top_k_queries, top_k_targets
@@ -139,6 +140,28 @@ def top_items_per_user(spark: SparkSession, data_dir: str, k: int = 10, include_
     return top_k_targets(uf, itf, k, "user_key", "biz_key").select("user_key", "rank", "biz_key", "score")
 
 
+def top_items_with_bias(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per rating user, the k businesses with the highest full prediction (rated ones included).
+
+    Mean and biases join the factors as two more dimensions, and predictions
+    are compared to nine decimals.
+    """
+    r, stats, uf, itf = _full_standins(spark, data_dir)
+    ib = B.item_bias_stderr(r, stats, 0.5)
+    ub = B.user_bias_stderr(r, stats, ib, 0.5).select("user_key", "bias")
+    users = (uf.select("user_key", F.col("features").alias("p")).join(ub, "user_key")
+             .crossJoin(F.broadcast(stats.select("mu"))).withColumn("level", F.col("mu") + F.col("bias")))
+    items = (itf.select("biz_key", F.col("features").alias("q"))
+             .join(ib.select("biz_key", F.col("bias").alias("item_bias")), "biz_key"))
+    one = F.lit(1.0)
+    best = top_k_targets(users.select("user_key", F.concat("p", F.array(one, "level")).alias("features")),
+                         items.select("biz_key", F.concat("q", F.array("item_bias", one)).alias("features")),
+                         k, decimals=9).drop("score")
+    return (best.join(items, "biz_key").join(users, "user_key").withColumn("score", dot("p", "q"))
+            .select("user_key", "rank", "biz_key", "score", "item_bias",
+                    (F.col("level") + F.col("item_bias") + F.col("score")).alias("prediction")))
+
+
 def top_users_per_item(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Per rated business, the k users with the highest factor score."""
     _, _, uf, itf = _full_standins(spark, data_dir)
@@ -294,6 +317,16 @@ SELECT user_key, rank::INT AS rank, biz_key, score FROM (
 WHERE rank <= 10
 """
 
+TOP_ITEMS_WITH_BIAS_SQL = f"""
+WITH {_FULL}, {_FULL_STANDINS},
+s AS (SELECT uf.user_key, qf.biz_key, uf.f1 * qf.f1 + uf.f2 * qf.f2 AS score, i.bias AS item_bias,
+             m.mu + u.bias + i.bias + uf.f1 * qf.f1 + uf.f2 * qf.f2 AS prediction
+      FROM uf JOIN f_ub u USING (user_key), qf JOIN f_ib i USING (biz_key), f_mu m)
+SELECT user_key, rank::INT AS rank, biz_key, score, item_bias, prediction FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_key ORDER BY round(prediction, 9) DESC, biz_key) AS rank FROM s)
+WHERE rank <= 10
+"""
+
 TOP_USERS_PER_ITEM_SQL = f"""
 WITH {_FULL}, {_FULL_STANDINS},
 s AS (SELECT qf.biz_key, uf.user_key, uf.f1 * qf.f1 + uf.f2 * qf.f2 AS score FROM uf, qf)

@@ -17,6 +17,7 @@ CASES = [
     (Mo.support_discount, Mo.SUPPORT_DISCOUNT_SQL),
     (Mo.discount_predictions, Mo.DISCOUNT_PREDICTIONS_SQL),
     (Mo.top_items_per_user, Mo.TOP_ITEMS_PER_USER_SQL),
+    (Mo.top_items_with_bias, Mo.TOP_ITEMS_WITH_BIAS_SQL),
     (Mo.top_users_per_item, Mo.TOP_USERS_PER_ITEM_SQL),
     (Mo.factor_stats, Mo.FACTOR_STATS_SQL),
     (Mo.factor_extremes, Mo.FACTOR_EXTREMES_SQL),

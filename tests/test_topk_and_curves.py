@@ -46,7 +46,7 @@ def test_top_k_without_targets_is_empty(spark, sides):
     none = spark.createDataFrame([], KINDS.format("biz_key"))
     for job in (topk.top_k_targets, topk.top_k_queries):
         assert job(u, none).collect() == []
-    assert topk.all_scores(u, none, "user_key", query_type=u.schema["user_key"].dataType).collect() == []
+    assert topk.all_scores(u, none, "user_key").collect() == []
 
 
 @pytest.mark.parametrize(("setting", "values"), [("reg_param", (0.05, 1.0)), ("item_damping", (0.0, 5.0))])
