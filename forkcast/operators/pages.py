@@ -13,10 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forkcast.functions.columns import one_based_page, pick_first
+from forkcast.functions.columns import one_based_page
 from forkcast.sources.review_html import DEFAULT_SELECTORS, PageSelectors, parse_pages
 
 
+ROWS_TO_SHIP = 2_000_000  # rows of a few numbers each, some 100 MB in every executor
+
+
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Give a Python stage at least one task per core.
 
@@ -79,17 +82,52 @@ def reduce_ratings(raw: DataFrame, user_col: str = "user_key", item_col: str = "
             .agg(F.max(rating_col).alias(rating_col)))
 
 
-def first_page_counts(pages: DataFrame, sel: PageSelectors = DEFAULT_SELECTORS) -> DataFrame:
-    """Per business: the pager count of its latest-fetched first page.
+def located(pages: DataFrame) -> DataFrame:
+    """Stored pages with their place in storage: a hash of the file's path, and
+    the row's position in it. Needs a table as read from files."""
+    return pages.select("*", F.xxhash64("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+
+
+def _shipped(table: DataFrame) -> DataFrame:
+    """A stored table, marked for broadcast only if its rows have been counted to
+    fit; a larger one is joined by shuffle."""
+    return F.broadcast(table) if table.count() <= ROWS_TO_SHIP else table
+
 
-    Only first pages are parsed, which keeps the Python work small.
+def _without(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """``rows`` at other places than these. An outer join, as the optimizer can't
+    push an anti join below the columns that name a row's place."""
+    return rows.join(places.withColumn("_found", F.lit(True)), ["_file", "_row"], "left").where("_found is null").drop("_found")
+
+
+def latest_copies(pages: DataFrame) -> DataFrame:
+    """The rows to keep, one per (business, page): the latest fetched, of equal
+    ones that with the smaller html. Gives their places, page_no and num_pages.
+
+    Places are compared instead of pages, so html is read only where copies
+    were fetched at the same time.
+    """
+    rows = located(pages).select("biz_key", one_based_page("page").alias("page_no"), "num_pages", "fetched_at", "_file", "_row")
+    newest = rows.groupBy("biz_key", "page_no").agg(F.max("fetched_at").alias("_newest"))
+    latest = rows.join(newest, ["biz_key", "page_no"]).where(F.col("fetched_at").eqNullSafe(F.col("_newest"))).checkpoint()
+    copies = latest.groupBy("biz_key", "page_no").agg(
+        F.count("*").alias("n"), F.min(F.struct("_file", "_row", "num_pages")).alias("kept"))
+    tied = (latest.join(copies.where("n > 1"), ["biz_key", "page_no"], "left_semi")
+            .select("page_no", "_file", "_row").checkpoint())
+    by_html = (located(pages).join(_shipped(tied), ["_file", "_row"]).groupBy("biz_key", "page_no")
+               .agg(F.min(F.struct("html", "_file", "_row", "num_pages")).alias("kept")))
+    columns = ["biz_key", "page_no", "kept.num_pages", "kept._file", "kept._row"]
+    return copies.where("n = 1").select(*columns).unionByName(by_html.select(*columns))
+
+
+def pager_counts(pages: DataFrame, copies: DataFrame, wanted: DataFrame, sel: PageSelectors = DEFAULT_SELECTORS) -> DataFrame:
+    """The pager count on the first page of each business in ``wanted`` (biz_key).
+
+    ``copies`` are the rows to go by. Only the wanted first pages are read and parsed.
     """
-    # The range test on the stored column reaches the Parquet scan; the exact test follows.
-    near_first = (F.col("page") > -1) & (F.col("page") < 2)
-    firsts = (pages.where(near_first).where(one_based_page("page") == 1)
-              .select("biz_key", "fetched_at", "html"))
-    latest = pick_first(firsts, ["biz_key"], [("fetched_at", "desc"), ("html", "asc")])
-    return parse_pages(latest, sel=sel).select("biz_key", "pager_count")
+    firsts = copies.where("page_no = 1").join(wanted.distinct(), "biz_key", "left_semi").select("_file", "_row").checkpoint()
+    html = located(pages.select("biz_key", "html")).join(_shipped(firsts), ["_file", "_row"])
+    return parse_pages(html.select("biz_key", "html"), sel=sel).select("biz_key", "pager_count")
 
 
 def repair_archive(pages: DataFrame, sel: PageSelectors = DEFAULT_SELECTORS) -> DataFrame:
@@ -97,14 +135,16 @@ def repair_archive(pages: DataFrame, sel: PageSelectors = DEFAULT_SELECTORS) ->
 
     Keeps the latest copy of each (business, page), ties by smaller html, and
     fills a missing page count from the pager of the business's first page.
-    Running it on its own output changes nothing.
+    Running it on its own stored output changes nothing. The few places to
+    leave out are sent to the pages, so the pages themselves stay where they are.
     """
-    p = pages.withColumn("page_no", one_based_page("page"))
-    kept = pick_first(p, ["biz_key", "page_no"], [("fetched_at", "desc"), ("html", "asc")])
-    counts = first_page_counts(pages, sel)
-    return (kept.join(counts, "biz_key", "left")
-            .withColumn("num_pages", F.coalesce(F.col("num_pages"), F.col("pager_count")))
-            .select("biz_key", "page_no", "num_pages", "fetched_at", "html"))
+    copies = latest_copies(pages).checkpoint()
+    places = ["_file", "_row"]
+    dropped = _without(located(pages).select(*places), copies.select(*places)).checkpoint()
+    counts = pager_counts(pages, copies, copies.where("num_pages is null").select("biz_key"), sel).checkpoint()
+    return (_without(located(pages), _shipped(dropped)).join(_shipped(counts), "biz_key", "left")
+            .select("biz_key", one_based_page("page").alias("page_no"),
+                    F.coalesce("num_pages", "pager_count").alias("num_pages"), "fetched_at", "html"))
 
 
 def archive_progress(pages: DataFrame) -> DataFrame:
@@ -149,12 +189,13 @@ def items_missing_pages(pages: DataFrame) -> DataFrame:
 def crawl_state(pages: DataFrame, sel: PageSelectors = DEFAULT_SELECTORS) -> DataFrame:
     """Per archived business: last stored page and declared page count.
 
-    The declared count is the highest stored count, or the pager count of
-    the latest first page when no row stores one.
+    The declared count is the highest stored count. Only where no row stores
+    one, the latest first page is parsed for it.
     """
     state = (pages.groupBy("biz_key")
              .agg(F.max(one_based_page("page")).alias("last"), F.max("num_pages").alias("stored_count")))
-    counts = first_page_counts(pages, sel)
+    uncounted = state.where("stored_count is null").select("biz_key").checkpoint()
+    counts = pager_counts(pages, latest_copies(pages.where(one_based_page("page") == 1)), uncounted, sel)
     return (state.join(counts, "biz_key", "left")
             .select("biz_key", "last", "stored_count",
                     F.coalesce("stored_count", "pager_count").alias("declared")))

@@ -68,8 +68,36 @@ def test_region_codes_add_only_unknown_five_digit_codes(spark, sf_dir, out_dir):
 def test_repair_archive_is_idempotent(spark, sf_dir, out_dir):
     from forkcast.operators.pages import repair_archive
     from forkcast.plans.common import review_pages
-    once = repair_archive(review_pages(spark, sf_dir))
+    repair_archive(review_pages(spark, sf_dir)).write.parquet(f"{out_dir}/repaired")
+    once = spark.read.parquet(f"{out_dir}/repaired")
     again = repair_archive(once.withColumnRenamed("page_no", "page"))
     assert sorted(rows_of(once)) == sorted(rows_of(again))
     keys = [(r[0], r[1]) for r in rows_of(once, ["biz_key", "page_no"])]
     assert len(keys) == len(set(keys)) and min(p for _, p in keys) >= 1
+
+
+@pytest.mark.parametrize("shipped", [2_000_000, 0])
+def test_repair_keeps_one_copy_and_leaves_html_in_place(spark, out_dir, monkeypatch, shipped):
+    """Copies with equal times, missing counts and a legacy first page; stored as several files."""
+    from forkcast.operators import pages as ops
+    monkeypatch.setattr(ops, "ROWS_TO_SHIP", shipped)
+
+    def html(n, text=""):
+        return f'<div class="page-of-pages">Page 1 of {n}</div>{text}'
+
+    rows = [("a", 0.0, None, 1, html(3, "old")), ("a", 1.0, None, 2, html(4, "z")), ("a", 1.0, None, 2, html(5, "y")),
+            ("a", 1.0, None, 2, html(4, "z")), ("a", 2.0, None, 1, "x"), ("a", 2.0, 7, 1, "x2"), ("b", 0.0, 9, 1, html(2)),
+            ("c", 2.0, None, 1, "no first page"), ("d", 1.0, None, 1, "no pager")] + [("b", float(p), 9, 1, "same") for p in range(2, 40)]
+    table = spark.createDataFrame(rows, "biz_key string, page double, num_pages int, fetched_at int, html string")
+    table.repartition(6).write.parquet(f"{out_dir}/pages")
+    repaired = ops.repair_archive(spark.read.parquet(f"{out_dir}/pages"))
+    got = {(r.biz_key, r.page_no): (r.num_pages, r.html) for r in repaired.collect()}
+    expected = {("b", p): (9, "same") for p in range(2, 40)} | {
+        ("a", 1): (4, html(4, "z")), ("a", 2): (4, "x"), ("b", 1): (9, html(2)), ("c", 2): (None, "no first page"),
+        ("d", 1): (None, "no pager")}
+    assert got == expected and repaired.count() == len(expected)
+    plan = repaired._jdf.queryExecution().executedPlan().toString()
+    if shipped:
+        assert "Exchange hashpartitioning" not in plan
+    state = {r.biz_key: (r["last"], r.declared) for r in ops.crawl_state(spark.read.parquet(f"{out_dir}/pages")).collect()}
+    assert state == {"a": (2, 7), "b": (39, 9), "c": (2, None), "d": (1, None)}
