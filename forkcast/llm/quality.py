@@ -159,8 +159,9 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, text: str = "text", ke
                                                   pa.array([v.tobytes() for v in vectors], pa.binary())],
                                                  names=["key", "good", "vector"])
 
+    # About ``most`` keys of each label, so they fit in every task.
     drawn = keyed_sample(marked, "key", share, seed=5)
-    found = sorted(rows.join(drawn, "key").mapInArrow(describe, "key string, good int, vector binary").collect())
+    found = sorted(rows.join(F.broadcast(drawn), "key").mapInArrow(describe, "key string, good int, vector binary").collect())
     features = np.frombuffer(b"".join([row.vector for row in found]), np.float16).reshape(-1, _EDGES[-1]).astype(np.float32)
     good = np.array([row.good for row in found], np.int64)
     drawn_of = np.maximum(np.bincount(good, minlength=2), 1)
