@@ -2,10 +2,10 @@
 
 Counts are kept as stripes: each run of up to three words (the prefix) has a
 counter of the words that follow it. One such structure, merged element by
-element, gives the counts of all longer phrases, the count of the prefix
-itself (the stripe's total) and the most frequent longer phrase it is part of
-(the stripe's maximum). A stripe is stored as rows (prefix, next word, count),
-so Spark merges it without holding it in one place, however common the prefix.
+element, gives the counts of all phrases and of their parts, and the most
+frequent longer phrase that a phrase is part of (its stripe's maximum). A
+common prefix has a long stripe. It is therefore merged in parts, dealt out by
+the next word.
 
 Most runs of words are rare, and a phrase can only be frequent if its parts
 are. The texts are therefore read level by level: a filter of fixed size,
@@ -18,11 +18,13 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ from forkcast.session import shared_dir
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SLICE_BYTES = 1 << 20
 _KEYS_AT_ONCE = 4_000_000
-_ENTRIES_AT_ONCE = 400_000
+_ENTRIES_AT_ONCE = 3_000_000
 _FILTER_BITS = 27  # the filter takes 2^27 bits, 16 MB, whatever the size of the texts
 # Breaks between pieces become line feeds and blanks become spaces; A to Z become small letters.
 _BYTES = bytes.maketrans(b".,;:!?\x0b\x0c\x0d\tABCDEFGHIJKLMNOPQRSTUVWXYZ", b"\n" * 9 + b" abcdefghijklmnopqrstuvwxyz")
@@ -55,7 +57,8 @@ class Runs:
     whole: list[np.ndarray]
 
     def words(self, at: int, size: int) -> bytes:
-        return b" ".join([self.raw[a:b] for a, b in zip(self.start[at:at + size], self.end[at:at + size], strict=True)])
+        """The run of ``size`` words from word ``at`` on, with one blank between words."""
+        return b" ".join(self.raw[self.start[at]:self.end[at + size - 1]].split()) if size else b""
 
 
 def _ahead(values: np.ndarray, n: int) -> np.ndarray:
@@ -169,12 +172,11 @@ def _add_frequent(rows: DataFrame, held: RunFilter, find: Callable[[Runs], list[
 
 def count_stripes(docs: DataFrame, text: str = "text", group: str = "lang", longest: int = 4,
                   least: int = 30) -> DataFrame:
-    """Stripes of all prefixes that occur at least ``least`` times: grp, prefix, next, n.
+    """The next words that follow each run of up to ``longest`` - 1 words at least
+    ``least`` times: grp, prefix, next, n.
 
-    Prefixes have up to ``longest`` - 1 words; the empty one's stripe counts the
-    words themselves. Next words that make no frequent phrase, and ends of
-    pieces, are counted together as a null ``next``, so that a stripe's total is
-    its prefix's count. Some rarer prefixes and next words may be listed too.
+    The empty prefix's stripe counts single words; its null ``next`` counts all
+    words of the group.
     """
     rows = docs.select(F.col(f"`{text}`").alias("text"),
                        F.coalesce(F.col(f"`{group}`").cast("string"), F.lit("und")).alias("grp")).where("text is not null")
@@ -189,37 +191,74 @@ def count_stripes(docs: DataFrame, text: str = "text", group: str = "lang", long
     shared, checked = context.broadcast(held), max(longest - 1, 2)
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stripes: dict[tuple[int, int], list] = {}
+        found = StripeCounter(block_bits)
         for batch in batches:
             groups = batch.column("grp").to_pylist()
             for runs in _runs(batch, longest):
-                at = np.arange(len(runs.start))
-                for n in range(longest):
-                    longer = shared.value.kept(runs, n + 1) if n < checked else shared.value.possible(runs, n + 1)
-                    entry = np.where(longer, runs.keys[n], ~(runs.keys[n - 1] if n else runs.seed))[at]
-                    keys, first, times = np.unique(entry, return_index=True, return_counts=True)
-                    for key, i, count in zip(keys.tolist(), at[first].tolist(), times.tolist(), strict=True):
-                        if (n, key) in stripes:
-                            stripes[n, key][3] += count
-                        else:
-                            follows = runs.words(i + n, 1) if longer[i] else None
-                            stripes[n, key] = [groups[runs.text[i]], runs.words(i, n), follows, count]
-                    at = np.flatnonzero(longer)
-                if len(stripes) >= _ENTRIES_AT_ONCE:
-                    yield _rows(stripes)
-                    stripes = {}
-        if stripes:
-            yield _rows(stripes)
-
-    return (rows.mapInArrow(collect, "grp string, prefix string, next string, n long")
+                found.add(runs, groups, [shared.value.kept(runs, n) if n <= checked else shared.value.possible(runs, n)
+                                         for n in range(1, longest + 1)])
+                if found.size >= _ENTRIES_AT_ONCE:
+                    yield found.packed()
+                    found = StripeCounter(block_bits)
+        if found.size:
+            yield found.packed()
+
+    def merge(table: pa.Table) -> pa.Table:
+        parts = pa.table({name: table.column(name).combine_chunks().flatten() for name in ("grp", "prefix", "next", "n")})
+        merged = parts.group_by(["grp", "prefix", "next"]).aggregate([("n", "sum")]).rename_columns(["grp", "prefix", "next", "n"])
+        return merged.filter((pc.field("n") >= least) | pc.field("next").is_null())
+
+    packed = rows.mapInArrow(collect, "block int, grp array<string>, prefix array<string>, next array<string>, n array<long>")
+    return (packed.groupBy("block").applyInArrow(merge, "grp string, prefix string, next string, n long")
             .groupBy("grp", "prefix", "next").agg(F.sum("n").alias("n")))
 
 
-def _rows(stripes: dict[tuple[int, int], list]) -> pa.RecordBatch:
-    grp, prefix, follows, n = zip(*stripes.values(), strict=True)
-    return pa.RecordBatch.from_arrays([
-        pa.array(grp, pa.string()), pa.array(prefix, pa.binary()).cast(pa.string()),
-        pa.array(follows, pa.binary()).cast(pa.string()), pa.array(n, pa.int64())], names=["grp", "prefix", "next", "n"])
+class StripeCounter:
+    """The stripes of some slices of text. Words are read from the text only once
+    per different entry."""
+
+    def __init__(self, block_bits: int):
+        self.block_bits, self.size = block_bits, 0
+        self.slices: list[tuple[Runs, list[str]]] = []
+        self.keys: list[list[np.ndarray]] = []
+        self.places: list[list[np.ndarray]] = []
+        self.totals: Counter[str] = Counter()
+
+    def add(self, runs: Runs, groups: list[str], frequent: list[np.ndarray]) -> None:
+        """Counts the runs of n + 1 words that ``frequent[n]`` marks."""
+        texts, times = np.unique(runs.text, return_counts=True)
+        for i, n in zip(texts.tolist(), times.tolist(), strict=True):
+            self.totals[groups[i]] += n
+        at = [np.flatnonzero(f) for f in frequent]
+        self.keys.append([runs.keys[n][a] for n, a in enumerate(at)])
+        self.places.append([a + (len(self.slices) << 32) for a in at])
+        self.size += sum(map(len, at)) + 1
+        runs.keys, runs.whole = [], []  # only the words are read from now on
+        self.slices.append((runs, groups))
+
+    def packed(self) -> pa.RecordBatch:
+        """One row per range of hashes, with its entries as arrays."""
+        block = [np.zeros(len(self.totals), np.int64)]
+        rows = [(group, b"", None) for group in self.totals]
+        counts = [np.array(list(self.totals.values()), np.int64)]
+        for n, (keys, places) in enumerate(zip(zip(*self.keys, strict=True), zip(*self.places, strict=True), strict=True)):
+            key, first, times = np.unique(np.concatenate(keys), return_index=True, return_counts=True)
+            for place in np.concatenate(places)[first].tolist():
+                runs, groups = self.slices[place >> 32]
+                i = place & 0xFFFFFFFF
+                rows.append((groups[runs.text[i]], runs.words(i, n), runs.raw[runs.start[i + n]:runs.end[i + n]]))
+            block.append((key >> np.uint64(64 - self.block_bits)).astype(np.int64))
+            counts.append(times)
+        block = np.concatenate(block)
+        order = np.argsort(block, kind="stable")
+        used, first = np.unique(block[order], return_index=True)
+        edges = pa.array(np.append(first, len(order)), pa.int32())
+        grp, prefix, follows = zip(*rows, strict=True)
+        columns = [pa.array(grp, pa.string()), pa.array(prefix, pa.binary()).cast(pa.string()),
+                   pa.array(follows, pa.binary()).cast(pa.string()), pa.array(np.concatenate(counts))]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(used, pa.int32()), *[pa.ListArray.from_arrays(edges, c.take(pa.array(order))) for c in columns]],
+            names=["block", "grp", "prefix", "next", "n"])
 
 
 def find_phrases(docs: DataFrame, text: str = "text", group: str = "lang", longest: int = 4, least: int = 30,
@@ -239,17 +278,14 @@ def find_phrases(docs: DataFrame, text: str = "text", group: str = "lang", longe
     """
     shared_dir(docs.sparkSession)
     stripes = count_stripes(docs, text, group, longest, least).checkpoint()
-    is_long = F.col("next").isNotNull() & (F.col("n") >= least)
-    prefixes = stripes.groupBy("grp", "prefix").agg(
-        F.sum("n").alias("total"), F.max(F.when(is_long, F.col("n"))).alias("longer"))
-
-    words = F.split(F.concat_ws(" ", "prefix", "next"), " ")
-    phrases = (stripes.where(is_long & (F.col("prefix") != "")).select("grp", F.col("n").alias("a"), words.alias("words"))
-               .withColumn("phrase", F.array_join("words", " ")))
+    words = F.when(F.col("prefix") == "", F.array("next")).otherwise(F.split(F.concat("prefix", F.lit(" "), "next"), " "))
+    runs = (stripes.where("next is not null").select("grp", "prefix", F.col("n").alias("a"), words.alias("words"))
+            .withColumn("phrase", F.array_join("words", " ")))
+    phrases = runs.where(F.size("words") > 1)
     ahead = (phrases.where(F.size("words") > 2)
              .groupBy("grp", F.expr("array_join(slice(words, 2, size(words)), ' ')").alias("phrase"))
              .agg(F.max("a").alias("before")))
-    behind = prefixes.select("grp", F.col("prefix").alias("phrase"), "longer")
+    behind = phrases.groupBy("grp", F.col("prefix").alias("phrase")).agg(F.max("a").alias("longer"))
     exact = "decimal(20,0)"
     within = F.greatest(F.coalesce("before", F.lit(0)), F.coalesce("longer", F.lit(0))).cast(exact)
     free = (phrases.join(ahead, ["grp", "phrase"], "left").join(behind, ["grp", "phrase"], "left")
@@ -258,15 +294,15 @@ def find_phrases(docs: DataFrame, text: str = "text", group: str = "lang", longe
     cuts = free.select("grp", "phrase", "a", "words", F.explode(F.expr("sequence(1, size(words) - 1)")).alias("k")).select(
         "grp", "phrase", "a", "k", F.expr("array_join(slice(words, 1, k), ' ')").alias("head"),
         F.expr("array_join(slice(words, k + 1, size(words)), ' ')").alias("tail"))
-    heads = prefixes.select("grp", F.col("prefix").alias("head"), F.col("total").alias("l"))
-    tails = prefixes.select("grp", F.col("prefix").alias("tail"), F.col("total").alias("r"))
+    heads = runs.select("grp", F.col("phrase").alias("head"), F.col("a").alias("l"))
+    tails = runs.select("grp", F.col("phrase").alias("tail"), F.col("a").alias("r"))
     score = F.expr(f"cast(a as {exact}) * 2000000 div (cast(l as {exact}) + r)")
     scored = (cuts.join(heads, ["grp", "head"]).join(tails, ["grp", "tail"])
               .groupBy("grp", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
               .select("grp", "phrase", "a", "cut.score", "cut.l", "cut.r"))
     order = Window.partitionBy("grp").orderBy(F.desc("score"), F.desc("a"), "phrase")
     best = scored.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
-    sizes = prefixes.where("prefix = ''").select("grp", F.col("total").alias("n"))
+    sizes = stripes.where("next is null").select("grp", "n")
     return best.join(sizes, "grp").select(F.col("grp").alias(group), "rank", "phrase", "a", "l", "r", "n", "score")
 
 
