@@ -33,8 +33,9 @@ from forkcast.session import shared_dir
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SLICE_BYTES = 1 << 20
-_KEYS_AT_ONCE = 4_000_000
-_ENTRIES_AT_ONCE = 3_000_000
+_KEYS_AT_ONCE = 2_000_000
+_ENTRIES_AT_ONCE = 2_000_000
+_TEXTS_AT_ONCE = 512
 _FILTER_BITS = 27  # the filter takes 2^27 bits, 16 MB, whatever the size of the texts
 # Breaks between pieces become line feeds and blanks become spaces; A to Z become small letters.
 _BYTES = bytes.maketrans(b".,;:!?\x0b\x0c\x0d\tABCDEFGHIJKLMNOPQRSTUVWXYZ", b"\n" * 9 + b" abcdefghijklmnopqrstuvwxyz")
@@ -56,10 +57,6 @@ class Runs:
     keys: list[np.ndarray]
     whole: list[np.ndarray]
 
-    def words(self, at: int, size: int) -> bytes:
-        """The run of ``size`` words from word ``at`` on, with one blank between words."""
-        return b" ".join(self.raw[self.start[at]:self.end[at + size - 1]].split()) if size else b""
-
 
 def _ahead(values: np.ndarray, n: int) -> np.ndarray:
     """Each value's n-th successor; the last ones have none and give zero."""
@@ -69,9 +66,15 @@ def _ahead(values: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+            yield batch.slice(i, _TEXTS_AT_ONCE)
+
+
 def _runs(batch: pa.RecordBatch, longest: int) -> Iterator[Runs]:
-    """Reads a batch (text, grp) in slices that end at a break, so that long
-    texts take no more memory than short ones."""
+    """Reads texts (text, grp) in slices that end at a break, so that long texts
+    take no more memory than short ones."""
     texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
     seeds = mix(np.array([zlib.crc32(g.encode()) for g in batch.column("grp").to_pylist()], np.uint64))
     first = np.cumsum([0] + [len(t) + 1 for t in texts])
@@ -140,7 +143,7 @@ def _add_frequent(rows: DataFrame, held: RunFilter, find: Callable[[Runs], list[
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, size = [], 0
-        for batch in batches:
+        for batch in _parts(batches):
             for runs in _runs(batch, longest):
                 for found in find(runs):
                     keys.append(found)
@@ -192,7 +195,7 @@ def count_stripes(docs: DataFrame, text: str = "text", group: str = "lang", long
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = StripeCounter(block_bits)
-        for batch in batches:
+        for batch in _parts(batches):
             groups = batch.column("grp").to_pylist()
             for runs in _runs(batch, longest):
                 found.add(runs, groups, [shared.value.kept(runs, n) if n <= checked else shared.value.possible(runs, n)
@@ -219,7 +222,7 @@ class StripeCounter:
 
     def __init__(self, block_bits: int):
         self.block_bits, self.size = block_bits, 0
-        self.slices: list[tuple[Runs, list[str]]] = []
+        self.slices: list[tuple] = []
         self.keys: list[list[np.ndarray]] = []
         self.places: list[list[np.ndarray]] = []
         self.totals: Counter[str] = Counter()
@@ -233,27 +236,28 @@ class StripeCounter:
         self.keys.append([runs.keys[n][a] for n, a in enumerate(at)])
         self.places.append([a + (len(self.slices) << 32) for a in at])
         self.size += sum(map(len, at)) + 1
-        runs.keys, runs.whole = [], []  # only the words are read from now on
-        self.slices.append((runs, groups))
+        # Only what it takes to read a word is held on to.
+        self.slices.append((runs.raw, runs.start.astype(np.int32), runs.end.astype(np.int32), runs.text.astype(np.int32), groups))
 
     def packed(self) -> pa.RecordBatch:
         """One row per range of hashes, with its entries as arrays."""
         block = [np.zeros(len(self.totals), np.int64)]
-        rows = [(group, b"", None) for group in self.totals]
+        grp, prefix, follows = list(self.totals), [b""] * len(self.totals), [None] * len(self.totals)
         counts = [np.array(list(self.totals.values()), np.int64)]
         for n, (keys, places) in enumerate(zip(zip(*self.keys, strict=True), zip(*self.places, strict=True), strict=True)):
             key, first, times = np.unique(np.concatenate(keys), return_index=True, return_counts=True)
             for place in np.concatenate(places)[first].tolist():
-                runs, groups = self.slices[place >> 32]
+                raw, start, end, text, groups = self.slices[place >> 32]
                 i = place & 0xFFFFFFFF
-                rows.append((groups[runs.text[i]], runs.words(i, n), runs.raw[runs.start[i + n]:runs.end[i + n]]))
+                grp.append(groups[text[i]])
+                prefix.append(b" ".join(raw[start[i]:end[i + n - 1]].split()) if n else b"")
+                follows.append(raw[start[i + n]:end[i + n]])
             block.append((key >> np.uint64(64 - self.block_bits)).astype(np.int64))
             counts.append(times)
         block = np.concatenate(block)
         order = np.argsort(block, kind="stable")
         used, first = np.unique(block[order], return_index=True)
         edges = pa.array(np.append(first, len(order)), pa.int32())
-        grp, prefix, follows = zip(*rows, strict=True)
         columns = [pa.array(grp, pa.string()), pa.array(prefix, pa.binary()).cast(pa.string()),
                    pa.array(follows, pa.binary()).cast(pa.string()), pa.array(np.concatenate(counts))]
         return pa.RecordBatch.from_arrays(

@@ -94,7 +94,7 @@ def test_long_texts_are_read_in_slices(spark, monkeypatch):
     batch = pa.RecordBatch.from_arrays([pa.array([text, None, "one two"]), pa.array(["x", "x", "y"])], names=["text", "grp"])
     runs = list(collocations._runs(batch, 3))
     assert len(runs) > 10
-    pairs = Counter(r.words(i, 2) for r in runs for i in np.flatnonzero(r.whole[1]))
+    pairs = Counter(r.raw[r.start[i]:r.end[i + 1]] for r in runs for i in np.flatnonzero(r.whole[1]))
     assert pairs == {b"one two": 31, b"two three": 30, b"four five": 30, b"five one": 29}
 
 
