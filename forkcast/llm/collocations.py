@@ -21,6 +21,7 @@ import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -207,13 +208,18 @@ def count_stripes(docs: DataFrame, text: str = "text", group: str = "lang", long
             yield found.packed()
 
     def merge(table: pa.Table) -> pa.Table:
-        parts = pa.table({name: table.column(name).combine_chunks().flatten() for name in ("grp", "prefix", "next", "n")})
-        merged = parts.group_by(["grp", "prefix", "next"]).aggregate([("n", "sum")]).rename_columns(["grp", "prefix", "next", "n"])
-        return merged.filter((pc.field("n") >= least) | pc.field("next").is_null())
+        lines = b"".join(map(zlib.decompress, table.column("phrases").to_pylist())).split(b"\n")[:-1]
+        times = np.frombuffer(b"".join(table.column("times").to_pylist()), np.int64)
+        merged = pa.table({"phrase": pa.array(lines, pa.binary()).cast(pa.string()), "n": times}).group_by("phrase").aggregate([("n", "sum")])
+        merged = merged.filter((pc.field("n_sum") >= least) | (pc.field("phrase") == ""))
+        group = pa.array([table.column("grp")[0].as_py()] * merged.num_rows, pa.string())
+        return pa.table({"grp": group, "phrase": merged.column("phrase"), "n": merged.column("n_sum")})
 
-    packed = rows.mapInArrow(collect, "block int, grp array<string>, prefix array<string>, next array<string>, n array<long>")
-    return (packed.groupBy("block").applyInArrow(merge, "grp string, prefix string, next string, n long")
-            .groupBy("grp", "prefix", "next").agg(F.sum("n").alias("n")))
+    packed = rows.mapInArrow(collect, "block int, grp string, phrases binary, times binary")
+    last = F.substring_index("phrase", " ", -1)
+    return (packed.groupBy("block", "grp").applyInArrow(merge, "grp string, phrase string, n long")
+            .select("grp", F.expr("left(phrase, greatest(length(phrase) - length(substring_index(phrase, ' ', -1)) - 1, 0))").alias("prefix"),
+                    F.when(F.col("phrase") != "", last).alias("next"), "n"))
 
 
 class StripeCounter:
@@ -240,9 +246,9 @@ class StripeCounter:
         self.slices.append((runs.raw, runs.start.astype(np.int32), runs.end.astype(np.int32), runs.text.astype(np.int32), groups))
 
     def packed(self) -> pa.RecordBatch:
-        """One row per range of hashes, with its entries as arrays."""
-        block = [np.zeros(len(self.totals), np.int64)]
-        grp, prefix, follows = list(self.totals), [b""] * len(self.totals), [None] * len(self.totals)
+        """One row per range of hashes and group: its phrases, a line each, and their
+        counts. An empty line counts all words."""
+        block, grp, phrase = [np.zeros(len(self.totals), np.int32)], list(self.totals), [b"\n"] * len(self.totals)
         counts = [np.array(list(self.totals.values()), np.int64)]
         for n, (keys, places) in enumerate(zip(zip(*self.keys, strict=True), zip(*self.places, strict=True), strict=True)):
             key, first, times = np.unique(np.concatenate(keys), return_index=True, return_counts=True)
@@ -250,19 +256,22 @@ class StripeCounter:
                 raw, start, end, text, groups = self.slices[place >> 32]
                 i = place & 0xFFFFFFFF
                 grp.append(groups[text[i]])
-                prefix.append(b" ".join(raw[start[i]:end[i + n - 1]].split()) if n else b"")
-                follows.append(raw[start[i + n]:end[i + n]])
-            block.append((key >> np.uint64(64 - self.block_bits)).astype(np.int64))
+                phrase.append(b" ".join(raw[start[i]:end[i + n]].split()) + b"\n")
+            block.append((key >> np.uint64(64 - self.block_bits)).astype(np.int32))
             counts.append(times)
-        block = np.concatenate(block)
-        order = np.argsort(block, kind="stable")
-        used, first = np.unique(block[order], return_index=True)
-        edges = pa.array(np.append(first, len(order)), pa.int32())
-        columns = [pa.array(grp, pa.string()), pa.array(prefix, pa.binary()).cast(pa.string()),
-                   pa.array(follows, pa.binary()).cast(pa.string()), pa.array(np.concatenate(counts))]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(used, pa.int32()), *[pa.ListArray.from_arrays(edges, c.take(pa.array(order))) for c in columns]],
-            names=["block", "grp", "prefix", "next", "n"])
+        # In order, a stripe's phrases share their beginnings and compress well.
+        table = pa.table({"block": np.concatenate(block), "grp": pa.array(grp, pa.string()), "n": np.concatenate(counts),
+                          "phrase": pa.array(phrase, pa.binary())})
+        table = table.sort_by([("block", "ascending"), ("grp", "ascending"), ("phrase", "ascending")]).combine_chunks()
+        block, groups = table.column("block").to_numpy(), table.column("grp").combine_chunks()
+        code = groups.dictionary_encode().indices.to_numpy()
+        first = np.flatnonzero(np.append(True, (block[1:] != block[:-1]) | (code[1:] != code[:-1])))
+        lines, counts = table.column("phrase").combine_chunks(), table.column("n").to_numpy()
+        edges = [*first.tolist(), len(block)]
+        return pa.RecordBatch.from_arrays([
+            pa.array(block[first]), groups.take(pa.array(first)),
+            pa.array([zlib.compress(b"".join(lines[a:b].to_pylist()), 1) for a, b in pairwise(edges)], pa.binary()),
+            pa.array([counts[a:b].tobytes() for a, b in pairwise(edges)], pa.binary())], names=["block", "grp", "phrases", "times"])
 
 
 def find_phrases(docs: DataFrame, text: str = "text", group: str = "lang", longest: int = 4, least: int = 30,
