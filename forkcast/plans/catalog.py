@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkcast.operators import catalog as ops
+from forkcast.operators.places import correct_places, known_places
 from forkcast.operators.ratings import build_dictionary
 from forkcast.plans.common import PAGE_RATINGS_CTE, catalog, catalog_records, page_ratings, raw_page_ratings
+from forkcast.plans.ratings import restaurants
 from forkcast.session import new_output_dir
 from forkcast.sources.postal_html import found_codes
 from forkcast.sources.tables import read_table, write_parquet
@@ -110,6 +112,20 @@ def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.count_if(c & ~r).alias("n_catalog_only"))
 
 
+def correct_business_places(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stores the restaurant catalog with one spelling for each known place, and
+    returns what became of each restaurant's city and state."""
+    places = known_places(read_table(spark, data_dir, "area_codes", ["area"]))
+    found = restaurants(spark, data_dir)
+    stored = found.withColumnsRenamed({"city": "stored_city", "state": "stored_state"})
+    fixed = stored.join(correct_places(found, places), ["stored_city", "stored_state"])
+    folder = new_output_dir(spark, "restaurant_places", out_dir)
+    write_parquet(fixed.select(*found.columns, "stored_city", "stored_state"), folder)
+    changed = (F.col("city") != F.col("stored_city")) | (F.col("state") != F.col("stored_state"))
+    return spark.read.parquet(folder).select("business_id", "name", "city", "state", "stored_city", "stored_state",
+                                             changed.alias("is_corrected"))
+
+
 # Reference SQL (DuckDB) for the catalog jobs.
 
 DEDUP_CATALOG_SQL = """
@@ -198,3 +214,19 @@ SELECT id AS biz_key, json_extract_string(b, '$.name') AS name, json_extract_str
        location AS source_location, fetched_at
 FROM k WHERE id NOT IN (SELECT biz_key FROM biz_catalog)
 """
+
+CORRECT_BUSINESS_PLACES_SQL = r"""
+WITH k AS (SELECT DISTINCT trim(regexp_extract(area, '^(.*), (.*)$', 1)) AS city,
+                  trim(regexp_extract(area, '^(.*), (.*)$', 2)) AS state FROM area_codes WHERE contains(area, ', ')),
+b AS (SELECT business_id, name, city AS stored_city, state AS stored_state FROM ext_businesses
+      WHERE coalesce(list_contains(categories, 'Restaurants'), false)),
+near AS (SELECT b.business_id, k.city, levenshtein(lower(trim(b.stored_city)), lower(trim(k.city))) AS edits
+         FROM b JOIN k ON lower(trim(b.stored_state)) = lower(trim(k.state))),
+c AS (SELECT business_id, city FROM near WHERE edits <= 2
+      QUALIFY row_number() OVER (PARTITION BY business_id ORDER BY edits, city) = 1),
+s AS (SELECT lower(trim(state)) AS plain, min(state) AS state FROM k GROUP BY 1),
+f AS (SELECT b.business_id, b.name, coalesce(c.city, b.stored_city) AS city, coalesce(s.state, b.stored_state) AS state,
+             b.stored_city, b.stored_state
+      FROM b LEFT JOIN c USING (business_id) LEFT JOIN s ON s.plain = lower(trim(b.stored_state)))
+SELECT *, city <> stored_city OR state <> stored_state AS is_corrected FROM f
+"""
