@@ -77,13 +77,25 @@ def stream_rating_edits(spark: SparkSession, data_dir: str, out_dir: str | None
     return current_ratings(spark, out)
 
 
+def _note_late(spark: SparkSession, out_dir: str, late: dict[int, int]) -> None:
+    """Stores how many rows came too late for each micro-batch, once per batch."""
+    for batch_id, n in late.items():
+        if n:
+            write_batch(spark.createDataFrame([(n,)], "n long"), out_dir + "/late", batch_id)
+
+
+def late_edits(spark: SparkSession, out_dir: str) -> dict[int, int]:
+    """Edits that came too late, by micro-batch, over all runs into ``out_dir``."""
+    return {r.batch_id: r.n for r in read_deltas(spark, out_dir + "/late", "n long").collect()}
+
+
 def activity_query(edits: DataFrame, out_dir: str, lateness: str = "3 days"):
     """Hourly counts per business, redeliveries counted once, state bounded by the watermark.
 
-    Returns the query and the rows that came too late, by micro-batch. A query
-    reports its latest micro-batches only, so each one notes those before it.
+    A query reports its latest micro-batches only, so each one stores the late
+    rows of those before it. After the last one, ``_note_late`` stores its own.
     """
-    running, late = [], {}
+    running, spark = [], edits.sparkSession
     dedup = (edits.withWatermark("edited_at", lateness)
              .dropDuplicatesWithinWatermark(["edit_id"]))
     valid = is_star_rating(F.col("stars"))
@@ -99,12 +111,12 @@ def activity_query(edits: DataFrame, out_dir: str, lateness: str = "3 days"):
         write_batch(batch.select(F.col("win.start").alias("window_start"), "biz_key", "n_edits",
                                  "n_visitors", "n_clears", "_s", "_c"), deltas, batch_id)
         for query in running:
-            late.update(rows_too_late(query))
+            _note_late(spark, out_dir, rows_too_late(query))
 
     running.append(agg.writeStream.outputMode("update").foreachBatch(apply)
                    .option("checkpointLocation", out_dir + "/checkpoint")
                    .trigger(availableNow=True).start())
-    return running[0], late
+    return running[0]
 
 
 def edit_activity(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -124,12 +136,14 @@ def stream_edit_activity(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Edits count if they arrive within three days of the newest one. When files
     are read so far out of order that some come later still, the counts would
-    be short of them: that is an error, never a silent loss.
+    be short of them: that is an error, in this run and in every later one into
+    the same folder.
     """
     out = out_dir or new_output_dir(spark, "edit_activity")
-    q, noted = activity_query(edit_stream(spark, source or stream_path(data_dir, "rating_edits"), files_per_trigger), out)
+    q = activity_query(edit_stream(spark, source or stream_path(data_dir, "rating_edits"), files_per_trigger), out)
     q.awaitTermination()
-    late = sum((noted | rows_too_late(q)).values())
+    _note_late(spark, out, rows_too_late(q))
+    late = sum(late_edits(spark, out).values())
     if late:
         raise RuntimeError(f"{late} edits arrived too late to be counted in {out}; read the files in arrival order, "
                            "or the whole backlog as one micro-batch into a new folder")

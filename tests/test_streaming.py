@@ -63,8 +63,9 @@ def test_late_edits_of_early_batches_are_an_error(spark, sf_dir, tmp_path):
     pq.write_table(newest, os.path.join(src, "part-004.parquet"))  # nothing is late in the last file
     spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", 2)  # one is kept
     try:
-        with pytest.raises(RuntimeError, match="too late"):
-            SE.stream_edit_activity(spark, sf_dir, str(tmp_path / "out"), source=src, files_per_trigger=1)
+        for _ in range(2):  # starting again on the same folder doesn't hide them
+            with pytest.raises(RuntimeError, match="too late"):
+                SE.stream_edit_activity(spark, sf_dir, str(tmp_path / "out"), source=src, files_per_trigger=1)
     finally:
         spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
 
