@@ -220,22 +220,30 @@ def _span_keys(spans: list[str]) -> np.ndarray:
 
 
 def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", key: str = "doc_id",
-                  sharpness: float = 1.0, seed: int = 0) -> DataFrame:
+                  sharpness: float = 1.0, seed: int = 0, verify: bool = False) -> DataFrame:
     """Adds piece_ids, a segmentation drawn for the row's key, and n_pieces.
 
+    With ``verify``, also adds lossless: whether the pieces decode to the text.
     A null or empty text has no pieces. Rows equal in key and text get equal
     segmentations. Existing columns of these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(PieceSampler(model_file, sharpness, seed))
 
+    names = ["piece_ids", "lossless"] if verify else ["piece_ids"]
+
+    def part(texts: pa.Array, keys: pa.Array) -> pa.Array:
+        texts = pc.fill_null(texts, "")
+        ids = shared.value.encode(texts.to_pylist(), np.asarray(keys))
+        found = [ids, pc.equal(shared.value.decode(ids), texts.cast(pa.string()))] if verify else [ids]
+        return pa.StructArray.from_arrays(found, names=names)
+
     def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        parts = [(texts.slice(i, ROWS_AT_ONCE), keys.slice(i, ROWS_AT_ONCE))
-                 for i in range(0, max(len(texts), 1), ROWS_AT_ONCE)]
-        return pa.concat_arrays([shared.value.encode([x or "" for x in t.to_pylist()], np.asarray(k)) for t, k in parts])
+        return pa.concat_arrays([part(texts.slice(i, ROWS_AT_ONCE), keys.slice(i, ROWS_AT_ONCE))
+                                 for i in range(0, max(len(texts), 1), ROWS_AT_ONCE)])
 
     encode.__annotations__ = {"texts": pa.Array, "keys": pa.Array, "return": pa.Array}
-    ids = F.arrow_udf(encode, "array<int>")(F.col(text), F.xxhash64(F.col(key)))
-    out = add_fields(docs, F.struct(ids.alias("piece_ids")), ["piece_ids"])
+    kind = "struct<piece_ids:array<int>" + (",lossless:boolean>" if verify else ">")
+    out = add_fields(docs, F.arrow_udf(encode, kind)(F.col(text), F.xxhash64(F.col(key))), names)
     return out.withColumn("n_pieces", F.size("piece_ids"))
 
 
@@ -260,6 +268,4 @@ def document_pieces(spark: SparkSession, data_dir: str, model_file: str | None =
     back the text: doc_id, piece_ids, n_pieces and lossless."""
     path = model_file or default_model()
     docs = spark.read.parquet(os.path.join(data_dir, "documents.parquet")).select("doc_id", "text")
-    decoded = decode_pieces(encode_pieces(docs, path), path)
-    return decoded.select("doc_id", "piece_ids", "n_pieces",
-                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("lossless"))
+    return encode_pieces(docs, path, verify=True).select("doc_id", "piece_ids", "n_pieces", "lossless")
