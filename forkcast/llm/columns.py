@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forkcast.session import new_output_dir
+
 _SAMPLE_STEPS = 1 << 40
 ROWS_AT_ONCE = 256  # texts of a batch that a worker holds as Python strings
 
@@ -34,6 +36,19 @@ def text_function(compute: Callable[[list[str]], list], fields: list[tuple[str,
     return F.arrow_udf(run, kind)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet in a new shared folder and read from there.
+
+    Cuts the lineage as a checkpoint does. But a checkpoint inherits the
+    constraints the optimizer derived for its plan, and over the passes of a loop
+    these grow until planning takes longer than the work. A stored table has
+    none, and its true size lets Spark broadcast it where it is small.
+    """
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def add_fields(df: DataFrame, result: Column, names: list[str]) -> DataFrame:
     """``df`` with the fields ``names`` of a struct column; a column of ``df``
     that has one of these names is replaced."""

@@ -17,10 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkcast.llm.columns import text_function
+from forkcast.llm.columns import stored, text_function
 from forkcast.llm.components import connected_components
 from forkcast.llm.textarrays import Words, mix, rolling_hash, slices
-from forkcast.session import shared_dir
 
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 36, 7  # a pair at similarity 0.8 shares a band with probability 0.9998
@@ -29,6 +28,7 @@ _MARGIN = 0.11  # over four standard deviations of an estimate near 0.8
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _BLOCK_ROWS, _BLOCK_CHARS = 512, 2_000_000  # about as many of either side meet in one comparison
 _TILE = 4096
+_BROADCAST_ROWS = 500_000
 
 
 def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -149,7 +149,14 @@ for _f in (_agreement, _exact):
 
 
 def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(print, text) of the fingerprints in ``wanted``, found by the hash of a row that has the text."""
+    """(print, text) of the distinct (print, row) in ``wanted``, found by the hash of a row that has the text.
+
+    Up to half a million wanted rows, 8 MB, go to the documents, so that only
+    their texts are shuffled; beyond that, the two are joined by a shuffle.
+    """
+    wanted = stored(wanted, "wanted_texts")
+    if wanted.count() <= _BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
     return docs.join(wanted, "row").select("print", "text").dropDuplicates(["print"])
 
 
@@ -158,10 +165,10 @@ def _similar(pairs: DataFrame, signed: DataFrame, docs: DataFrame, threshold: fl
     decide clear cases; the texts themselves decide those near the threshold."""
     side = [signed.select(F.col("print").alias(x), F.col("sketch").alias(f"sketch_{x}"), F.col("row").alias(f"row_{x}"))
             for x in "ab"]
-    rated = (pairs.join(side[0], "a").join(side[1], "b")
-             .select("a", "b", "row_a", "row_b",
-                     F.arrow_udf(_agreement, "double")("sketch_a", "sketch_b").alias("estimate"))
-             .where(F.col("estimate") >= threshold - _MARGIN).checkpoint())
+    rated = stored(pairs.join(side[0], "a").join(side[1], "b")
+                   .select("a", "b", "row_a", "row_b",
+                           F.arrow_udf(_agreement, "double")("sketch_a", "sketch_b").alias("estimate"))
+                   .where(F.col("estimate") >= threshold - _MARGIN), "rated_pairs")
     close = rated.where(F.col("estimate") < threshold + _MARGIN)
     texts = _texts(docs, close.select(F.explode(F.array(F.struct(F.col("a").alias("print"), F.col("row_a").alias("row")),
                                                         F.struct(F.col("b").alias("print"), F.col("row_b").alias("row")))))
@@ -185,11 +192,11 @@ def _leaders(members: DataFrame) -> DataFrame:
 
 
 def _link_block(block: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """Links (a, b) that hold together what the pairs of a block at or above the
-    threshold do, at most one per text. All pairs are compared exactly: each
-    occurrence of a shingle is an element of its own, so the elements that two
-    texts share are the product of their rows in a table of zeros and ones."""
-    n, node = len(block), block["print"].to_numpy()
+    """Links (a, b) between components that hold together what the pairs of a block
+    at or above the threshold do, at most one per text. All pairs are compared
+    exactly: each occurrence of a shingle is an element of its own, so the elements
+    that two texts share are the product of their rows in a table of zeros and ones."""
+    n, node = len(block), block["component"].to_numpy()
     text, shingle, weight = shingles(block["text"].tolist())
     times = weight.astype(np.int64)
     level = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
@@ -207,25 +214,23 @@ def _link_block(block: pd.DataFrame, threshold: float) -> pd.DataFrame:
         table[owner[a:b], element[a:b] - begin] = 1
         shared += table @ table.T
     size = np.bincount(text, weight, n)
-    linked = shared / np.maximum(size[:, None] + size - shared, 1) >= threshold
-    np.fill_diagonal(linked, True)
+    linked = (shared / np.maximum(size[:, None] + size - shared, 1) >= threshold) | (node[:, None] == node)
     root, before = np.arange(n), None
     while not np.array_equal(root, before):
         root, before = np.where(linked, root, n).min(1), root
-    joined = root != np.arange(n)
-    return pd.DataFrame({"a": node[root[joined]], "b": node[joined]})
+    return pd.DataFrame({"a": node[root], "b": node}).query("a != b").drop_duplicates()
 
 
-def _other_links(members: DataFrame, links: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
-    """The links (a, b) still missing within buckets that ``links`` leave in several components.
+def _other_links(members: DataFrame, found: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+    """The links (a, b) still missing between the components ``found`` of texts that share a bucket.
 
     A missing link has at least one end outside the bucket's largest component.
     So blocks of those outside meet blocks of all members, and what is joined
     already isn't compared with itself. Of buckets with the same members one is
     enough.
     """
-    placed = (members.join(connected_components(links), F.col("print") == F.col("node"), "left")
-              .select("bucket", "print", "row", "chars", F.coalesce("component", "print").alias("component")).checkpoint())
+    placed = stored(members.join(found, F.col("print") == F.col("node"), "left")
+                    .select("bucket", "print", "row", "chars", F.coalesce("component", "print").alias("component")), "placed")
     part = F.struct("n", "component", "chars")
     sizes = (placed.groupBy("bucket", "component")
              .agg(F.count(F.lit(1)).alias("n"), F.sum("chars").alias("chars"), F.bit_xor(F.xxhash64("print")).alias("mark"))
@@ -242,9 +247,10 @@ def _other_links(members: DataFrame, links: DataFrame, docs: DataFrame, threshol
     as_home = F.transform(F.sequence(F.lit(0), F.col("guests") - 1), lambda g: F.struct(home.alias("home"), g.cast("long").alias("guest")))
     as_guest = F.transform(F.sequence(F.lit(0), F.col("homes") - 1), lambda h: F.struct(h.cast("long").alias("home"), guest.alias("guest")))
     meets = F.when(F.col("component") == F.col("main"), as_home).otherwise(F.array_union(as_home, as_guest))
-    dealt = placed.join(sizes, "bucket").select("bucket", "print", "row", F.explode(meets).alias("meets")).checkpoint()
+    dealt = stored(placed.join(sizes, "bucket")
+                   .select("bucket", "print", "row", "component", F.explode(meets).alias("meets")), "dealt")
     texts = _texts(docs, dealt.select("print", "row").distinct())
-    return (dealt.select("bucket", "print", "meets.*").join(texts, "print").groupBy("bucket", "home", "guest")
+    return (dealt.select("bucket", "print", "component", "meets.*").join(texts, "print").groupBy("bucket", "home", "guest")
             .applyInPandas(lambda block: _link_block(block, threshold), "a long, b long"))
 
 
@@ -260,19 +266,19 @@ def find_near_duplicates(docs: DataFrame, threshold: float = 0.8, text: str = "t
     Texts without words (or null) have null print and component and are like
     nothing.
     """
-    shared_dir(docs.sparkSession)
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     source = source.withColumn("row", F.xxhash64("key", "text"))  # a key may be null
-    signed = (source.withColumn("s", text_function(sign_texts, _sign)(F.col("text")))
-              .select("key", "row", "s.*", F.length("text").alias("chars")).checkpoint())
-    unique = signed.where("print is not null").dropDuplicates(["print"]).checkpoint()
+    signed = stored(source.withColumn("s", text_function(sign_texts, _sign)(F.col("text")))
+                    .select("key", "row", "s.*", F.length("text").alias("chars")), "signed")
+    unique = stored(signed.where("print is not null").dropDuplicates(["print"]), "distinct_signed")
     members = unique.select("print", "row", "chars", F.explode("bands").alias("bucket"))
-    together = members.join(_leaders(members), "bucket").checkpoint()
-    pairs = _leader_pairs(together).checkpoint()
-    links = _similar(pairs, unique, source, threshold).checkpoint()
-    found = connected_components(links.union(_other_links(together, links, source, threshold)))
+    together = stored(members.join(_leaders(members), "bucket"), "bucket_members")
+    found = connected_components(_similar(_leader_pairs(together), unique, source, threshold))
+    merged = (connected_components(_other_links(together, found, source, threshold))
+              .select(F.col("node").alias("part"), F.col("component").alias("whole")))
     return (signed.select("key", "print").join(found, F.col("print") == F.col("node"), "left")
-            .select(F.col("key").alias(key), "print", F.coalesce("component", "print").alias("component")))
+            .withColumn("part", F.coalesce("component", "print")).join(merged, "part", "left")
+            .select(F.col("key").alias(key), "print", F.coalesce("whole", "part").alias("component")))
 
 
 def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,7 +289,7 @@ def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     is a group of its own.
     """
     docs = spark.read.parquet(os.path.join(data_dir, "documents.parquet")).select("doc_id", "text")
-    found = find_near_duplicates(docs).checkpoint()
+    found = stored(find_near_duplicates(docs), "grouped")
     groups = (found.where("component is not null").groupBy("component")
               .agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("rows")))
     return (found.join(groups, "component", "left")
@@ -302,6 +308,6 @@ def keep_one_per_group(docs: DataFrame, threshold: float = 0.8, text: str = "tex
     copies = found.groupBy("row").agg(F.count(F.lit(1)).alias("rows"), F.first("component").alias("component"))
     chosen = (copies.join(first, "row", "left").where("stands or component is null")
               .select(F.col("row").alias("_row"), (F.col("component").isNotNull() & (F.col("rows") > 1)).alias("_equal")))
-    kept = docs.withColumn("_row", row).join(chosen.checkpoint(), "_row")
+    kept = docs.withColumn("_row", row).join(stored(chosen, "chosen"), "_row")
     equal = kept.where("_equal").dropDuplicates(["_row"])  # rows equal in every column
     return kept.where("not _equal").union(equal).drop("_row", "_equal")

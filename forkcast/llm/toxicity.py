@@ -22,6 +22,7 @@ from forkcast.llm.textarrays import Words, slices
 
 _BUCKETS = 1 << 18
 _PREFIXES = (3, 4, 5, 6, 7, 8)
+_ENTRIES = 1 << 19  # entries of the training table multiplied at once
 
 
 @dataclass
@@ -64,6 +65,15 @@ def _counts(texts: list[str], held: np.ndarray | None = None) -> tuple[np.ndarra
     return np.concatenate(rows), np.concatenate(buckets), np.concatenate(values)
 
 
+def _product(into: np.ndarray, value: np.ndarray, other: np.ndarray, vector: np.ndarray, size: int) -> np.ndarray:
+    """Product of a vector and the sparse table with ``value`` at (into, other)."""
+    total = np.zeros(size)
+    for i in range(0, len(value), _ENTRIES):
+        part = slice(i, i + _ENTRIES)
+        total += np.bincount(into[part], value[part] * vector[other[part]], size)
+    return total
+
+
 def train_toxicity_model(toxic: list[str], unlabelled: list[str], prior: float, steps: int = 120,
                          penalty: float = 2e-4, least_texts: int = 3) -> ToxicityModel:
     """Fit a logistic classifier by Adam on the non-negative risk.
@@ -89,14 +99,14 @@ def train_toxicity_model(toxic: list[str], unlabelled: list[str], prior: float,
     first, second = np.zeros_like(w), np.zeros_like(w)
     pos = np.arange(n) < n_pos
     for i in range(1, steps + 1):
-        z = np.clip(np.bincount(row, value * w[column], n) + w[-1], -30, 30)
+        z = np.clip(_product(row, value, column, w, n) + w[-1], -30, 30)
         s = 1 / (1 + np.exp(-z))
         clean_risk = np.log1p(np.exp(z))
         if clean_risk[~pos].mean() >= prior * clean_risk[pos].mean():
             slope = np.where(pos, -prior / n_pos, s / (n - n_pos))
         else:
             slope = np.where(pos, prior * s / n_pos, -s / (n - n_pos))
-        g = np.append(np.bincount(column, value * slope[row], len(used)) + penalty * w[:-1], slope.sum())
+        g = np.append(_product(column, value, row, slope, len(used)) + penalty * w[:-1], slope.sum())
         first, second = 0.9 * first + 0.1 * g, 0.99 * second + 0.01 * g * g
         w -= 0.05 * (first / (1 - 0.9 ** i)) / (np.sqrt(second / (1 - 0.99 ** i)) + 1e-8)
     weights = np.zeros(_BUCKETS, np.float32)
