@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkcast.llm.columns import stored, text_function
+from forkcast.llm.columns import ROWS_AT_ONCE, stored, text_function
 from forkcast.llm.components import connected_components
 from forkcast.llm.textarrays import Words, mix, rolling_hash, slices
 
@@ -141,7 +141,9 @@ def weighted_jaccard(left: list[str], right: list[str]) -> np.ndarray:
 
 
 def _exact(left: pa.Array, right: pa.Array) -> pa.Array:
-    return pa.array(weighted_jaccard(left.to_pylist(), right.to_pylist()))
+    found = [weighted_jaccard(*(side.slice(i, ROWS_AT_ONCE).to_pylist() for side in (left, right)))
+             for i in range(0, len(left), ROWS_AT_ONCE)]
+    return pa.array(np.concatenate(found) if found else np.zeros(0))
 
 
 for _f in (_agreement, _exact):
@@ -196,8 +198,10 @@ def _link_block(block: pd.DataFrame, threshold: float) -> pd.DataFrame:
     at or above the threshold do, at most one per text. All pairs are compared
     exactly: each occurrence of a shingle is an element of its own, so the elements
     that two texts share are the product of their rows in a table of zeros and ones."""
-    n, node = len(block), block["component"].to_numpy()
-    text, shingle, weight = shingles(block["text"].tolist())
+    n, node, texts = len(block), block["component"].to_numpy(), block["text"].tolist()
+    read = [(a, *shingles(texts[a:b])) for a, b in slices(texts)]
+    text = np.concatenate([a + owner for a, owner, _, _ in read])
+    shingle, weight = (np.concatenate([part[i] for part in read]) for i in (2, 3))
     times = weight.astype(np.int64)
     level = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
     owner = np.repeat(text, times)
