@@ -138,6 +138,30 @@ def pending_searches(responses: DataFrame, limit: int = 50) -> DataFrame:
                     F.col("n_fetched").cast("bigint").alias("n_fetched")))
 
 
+def open_searches(area_codes: DataFrame, responses: DataFrame, catalog: DataFrame, limit: int = 50) -> DataFrame:
+    """Locations whose search isn't finished: every listed postal code and every
+    location searched so far, with the areas that list it and the next page.
+
+    A search is finished when its last page wasn't full, when the location is
+    unknown to the search service, or when the catalog holds its results
+    though no response is stored. Of several copies of a page the latest counts.
+    """
+    listed = (area_codes.select("area", F.explode("zip_codes").alias("location")).where("location is not null")
+              .groupBy("location").agg(F.array_sort(F.collect_set("area")).alias("areas")))
+    last = (parsed_responses(responses)
+            .select("location", F.struct("page", "fetched_at", F.size("parsed.businesses").alias("size")).alias("last"))
+            .groupBy("location").agg(F.max("last").alias("last")))
+    code = F.get_json_object("body", "$.error.code")
+    unknown = responses.where((F.col("status") == 400) & (code == "LOCATION_NOT_FOUND")).select("location").distinct()
+    searched = catalog.select(F.col("searched_zip").alias("location"), F.lit(True).alias("searched")).distinct()
+    next_page = F.coalesce(F.col("last.page") + 1, F.lit(0)).cast("int")
+    return (responses.select("location").distinct().join(listed, "location", "full")
+            .join(unknown, "location", "left_anti").join(last, "location", "left").join(searched, "location", "left")
+            .where((F.col("last.size") >= limit) | (F.col("last").isNull() & F.col("searched").isNull()))
+            .select("location", F.coalesce("areas", F.array().cast("array<string>")).alias("areas"),
+                    next_page.alias("next_page"), (next_page * limit).alias("offset")))
+
+
 def region_code_rows(area_codes: DataFrame) -> DataFrame:
     """One row per listed postal code, with its 1-based position."""
     return (area_codes.select("area", F.posexplode("zip_codes").alias("pos", "zip_code"))

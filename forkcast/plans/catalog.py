@@ -60,6 +60,12 @@ def pending_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.pending_searches(read_table(spark, data_dir, "search_responses"))
 
 
+def plan_catalog_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The business searches still to run until every known postal code is covered."""
+    return ops.open_searches(read_table(spark, data_dir, "area_codes"), read_table(spark, data_dir, "search_responses"),
+                             catalog(spark, data_dir))
+
+
 def region_code_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per area and listed postal code."""
     return ops.region_code_rows(read_table(spark, data_dir, "area_codes"))
@@ -175,6 +181,24 @@ SELECT location, (last_page + 1)::INT AS next_page, (50 * (last_page + 1))::INT
 FROM loc WHERE last_size = 50
 """
 
+PLAN_CATALOG_SEARCHES_SQL = """
+WITH listed AS (SELECT zip AS location, list_sort(list(DISTINCT area)) AS areas
+                FROM (SELECT area, unnest(zip_codes) AS zip FROM area_codes) WHERE zip IS NOT NULL GROUP BY zip),
+ok AS (SELECT location, page, fetched_at, json_array_length(json_extract(body, '$.businesses')) AS size
+       FROM search_responses
+       WHERE status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+         AND json_type(body, '$.businesses') = 'ARRAY'),
+last AS (SELECT * FROM ok QUALIFY row_number() OVER (PARTITION BY location ORDER BY page DESC, fetched_at DESC, size DESC) = 1),
+gone AS (SELECT location FROM search_responses
+         WHERE status = 400 AND json_valid(body) AND json_extract_string(body, '$.error.code') = 'LOCATION_NOT_FOUND'),
+places AS (SELECT location FROM listed UNION SELECT location FROM search_responses)
+SELECT location, coalesce(areas, []) AS areas, coalesce(page + 1, 0)::INT AS next_page,
+       (50 * coalesce(page + 1, 0))::INT AS "offset"
+FROM places LEFT JOIN listed USING (location) LEFT JOIN last USING (location)
+WHERE location NOT IN (SELECT location FROM gone)
+  AND (size >= 50 OR (page IS NULL AND location NOT IN (SELECT searched_zip FROM biz_catalog)))
+"""
+
 
 # Reference SQL (DuckDB) over the stored tables plus the view raw_page_ratings.
 

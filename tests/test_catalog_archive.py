@@ -11,6 +11,7 @@ CASES = [
     (C.region_code_rows, C.REGION_CODE_ROWS_SQL),
     (C.response_zip_counts, C.RESPONSE_ZIP_COUNTS_SQL),
     (C.pending_searches, C.PENDING_SEARCHES_SQL),
+    (C.plan_catalog_searches, C.PLAN_CATALOG_SEARCHES_SQL),
     (A.archive_progress, A.ARCHIVE_PROGRESS_SQL),
     (A.items_missing_pages, A.ITEMS_MISSING_PAGES_SQL),
     (A.archive_summary, A.ARCHIVE_SUMMARY_SQL),
