@@ -2,8 +2,10 @@
 
 import os
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from forkcast.sources.derived import BATCH_ROWS, materialize
 from forkcast.sources.documents import (append_pages, read_labels, read_region_codes, write_labels,
                                         write_region_codes)
 from forkcast.sources.tables import read_json_lines, write_json_lines
@@ -37,3 +39,16 @@ def test_append_pages(spark, sf_dir, out_dir):
     append_pages(pages, arch)
     assert append_pages(pages, arch).count() == 6
     assert append_pages(pages.where(F.lit(False)), arch).count() == 6
+
+
+def test_derived_tables_reach_python_in_small_batches(spark, tmp_path):
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.num_rows]})
+
+    table = materialize(spark, "batch_sizes", [str(tmp_path)], lambda: spark.range(0, 3000, 1, 1).mapInArrow(sizes, "n long"))
+    counts = [r.n for r in table.collect()]
+    assert sum(counts) == 3000 and max(counts) <= BATCH_ROWS
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
