@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from forkcast.model.hybrid import HybridParams, fit_hybrid
 from forkcast.operators import metrics as M
@@ -41,6 +42,15 @@ def test_top_k_equals_sorting_all_scores(spark, sides, monkeypatch, block_rows,
     assert {tuple(r) for r in got.collect()} == _best(items, users, 4)
 
 
+def test_all_scores_are_paired_without_python(spark, sides):
+    users, items = sides
+    u = spark.createDataFrame(users, KINDS.format("user_key"))
+    b = spark.createDataFrame(items, KINDS.format("biz_key")).withColumn("bias", F.length("biz_key"))
+    got = topk.all_scores(u, b, "user_key")
+    assert {tuple(r) for r in got.collect()} == {(x, y, float(np.dot(p, q)), 3) for x, p in users for y, q in items}
+    assert "InArrow" not in got._jdf.queryExecution().toString()
+
+
 def test_top_k_without_targets_is_empty(spark, sides):
     u = spark.createDataFrame(sides[0], KINDS.format("user_key"))
     none = spark.createDataFrame([], KINDS.format("biz_key"))
