@@ -51,6 +51,19 @@ def test_all_scores_are_paired_without_python(spark, sides):
     assert "InArrow" not in got._jdf.queryExecution().toString()
 
 
+@pytest.mark.parametrize("block_rows", [100, 7])
+def test_listed_pairs_are_scored(spark, sides, block_rows):
+    users, items = (dict(side) for side in sides)
+    u = spark.createDataFrame(sides[0], KINDS.format("user_key")).withColumn("mean", F.lit(0.5))
+    b = spark.createDataFrame(sides[1], KINDS.format("biz_key")).withColumn("n", F.lit(2))
+    pairs = [(x, y, x + y) for x in list(users)[::3] for y in list(items)[::2]] * 2
+    unknown = [("u00", "other", ""), ("other", "b00", ""), ("u00", None, "")]
+    listed = spark.createDataFrame(pairs + unknown, "user_key string, biz_key string, name string")
+    got = topk.pair_scores(listed, u, b, "user_key", block_rows=block_rows)
+    assert "SortMergeJoin" not in got._jdf.queryExecution().toString()  # which would copy a vector for every pair
+    assert sorted(map(tuple, got.collect())) == sorted((x, y, n, 0.5, 2, float(np.dot(users[x], items[y]))) for x, y, n in pairs)
+
+
 def test_top_k_without_targets_is_empty(spark, sides):
     u = spark.createDataFrame(sides[0], KINDS.format("user_key"))
     none = spark.createDataFrame([], KINDS.format("biz_key"))
