@@ -42,6 +42,21 @@ def test_top_k_equals_sorting_all_scores(spark, sides, monkeypatch, block_rows,
     assert {tuple(r) for r in got.collect()} == _best(items, users, 4)
 
 
+@pytest.mark.parametrize("decimals", [None, 1])
+def test_best_of_wide_rows_are_found_in_few_runs(monkeypatch, decimals):
+    rng = np.random.default_rng(5)
+    S = rng.integers(0, 40, (30, 3001)) / 16.0  # many equal values, more when rounded
+    S[0, 5:] = S[1, :] = -np.inf
+    shown = S if decimals is None else np.round(S, decimals)
+    expected = [(i, j, rank, row[j]) for i, row in enumerate(shown)
+                for rank, j in enumerate(np.argsort(-row, kind="stable")[:10], 1) if row[j] > -np.inf]
+    searched, partition = [], np.partition
+    monkeypatch.setattr(np, "partition", lambda values, *a, **k: searched.append(values.size) or partition(values, *a, **k))
+    rows, cols, ranks = topk._best(S, 10, decimals)
+    assert list(zip(rows, cols, ranks, S[rows, cols], strict=True)) == expected
+    assert sum(searched) < S.size / 3
+
+
 def test_all_scores_are_paired_without_python(spark, sides):
     users, items = sides
     u = spark.createDataFrame(users, KINDS.format("user_key"))
