@@ -13,7 +13,7 @@ session's shared checkpoint folder.
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
@@ -118,6 +118,8 @@ class _Prepared:
     residuals: DataFrame
     users: DataFrame
     items: DataFrame
+    encoded: dict = field(default_factory=dict)  # ratings by integer ids, for explicit and implicit fits
+    starts: dict = field(default_factory=dict)   # first vectors of both sides, by what they depend on
 
 
 def _prepare(ratings: DataFrame, p: HybridParams, center: bool, reuse: bool = False) -> _Prepared:
@@ -156,8 +158,11 @@ def _factorize(prep: _Prepared, p: HybridParams) -> HybridModel:
     spark = prep.residuals.sparkSession
     u, i, r = p.user_col, p.item_col, p.rating_col
     model = HybridModel(p, prep.model.stats, prep.model.item_bias, prep.model.user_bias)
-    target = F.col(r).cast("float") if p.implicit else F.col("residual").cast("float")
-    train = prep.residuals.join(prep.users, u).join(prep.items, i).select("_uid", "_iid", target.alias("_r"))
+    if p.implicit not in prep.encoded:
+        target = F.col(r).cast("float") if p.implicit else F.col("residual").cast("float")
+        prep.encoded[p.implicit] = (prep.residuals.join(prep.users, u).join(prep.items, i)
+                                    .select("_uid", "_iid", target.alias("_r")).checkpoint())
+    train = prep.encoded[p.implicit]
     if train.isEmpty():
         # Nothing to factorize: empty factor tables keep the model usable.
         empty = "features array<float>"
@@ -166,17 +171,20 @@ def _factorize(prep: _Prepared, p: HybridParams) -> HybridModel:
         return model
     # Explicit ratings are solved by list length; MLlib, whose systems are as large as the rank, gives the start.
     by_list = not (p.nonnegative or p.implicit) and p.reg_param > 0
-    if by_list:
-        train = train.checkpoint()
     als = ALS(rank=p.rank, maxIter=0 if by_list else p.max_iter, regParam=p.reg_param, userCol="_uid", itemCol="_iid",
               ratingCol="_r", nonnegative=p.nonnegative, implicitPrefs=p.implicit, alpha=p.alpha,
               seed=p.seed, checkpointInterval=p.checkpoint_interval, coldStartStrategy="drop")
     blocks = p.num_blocks or als_blocks(prep.model.stats.first()["n"])
     als = (als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
            .setIntermediateStorageLevel(p.storage_level).setFinalStorageLevel(p.storage_level))
-    fitted = als.fit(train)
-    users, items = fitted.userFactors, fitted.itemFactors
+    start = (p.rank, p.seed, blocks)
+    if by_list and start in prep.starts:
+        users, items = prep.starts[start]
+    else:
+        fitted = als.fit(train)
+        users, items = fitted.userFactors, fitted.itemFactors
     if by_list:
+        prep.starts[start] = users, items
         users, items = alternate(train.toDF("user", "item", "rating"), users, items, p.reg_param, p.max_iter)
     model.user_factors = (users.join(prep.users, F.col("id") == F.col("_uid")).select(u, "features")
                           .checkpoint(eager=True))
@@ -196,7 +204,8 @@ def fit_hybrid(ratings: DataFrame, params: HybridParams | None = None, center: b
 def fit_sweep(ratings: DataFrame, params: list[HybridParams], center: bool = True) -> list[HybridModel]:
     """Fit several settings that differ only in their factorization (rank,
     regularization, iterations, constraints): the biases, residuals and id
-    dictionaries are computed once and shared by every ALS fit."""
+    dictionaries are computed once and shared by every fit, and so are the
+    first vectors of fits that have the same rank and seed."""
     if not params:
         return []
     prep = _prepare(ratings, replace(params[0], factorize=True), center, reuse=len(params) > 1)

@@ -81,3 +81,16 @@ def test_evaluate_holdout_reports_both_parts(spark, sf_dir):
     assert set(rows) == {"train", "test"}
     for part in ("train", "test"):
         assert 0 <= rows[part]["ndcg10_loss"] < 1 and rows[part]["rmse"] > 0
+
+
+def test_sweep_draws_first_vectors_once(spark, monkeypatch):
+    from pyspark.ml.recommendation import ALS
+    from forkcast.model.hybrid import fit_sweep
+    fits, fit = [], ALS.fit
+    monkeypatch.setattr(ALS, "fit", lambda self, data: fits.append(self) or fit(self, data))
+    r = planted(spark, 30, 12)
+    points = [HybridParams(rank=3, reg_param=reg, max_iter=2, seed=42) for reg in (0.01, 1.0)]
+    swept = [_rmse(m.predict(r)) for m in fit_sweep(r, points)]
+    assert len(fits) == 1
+    alone = [_rmse(fit_hybrid(r, p).predict(r)) for p in points]
+    assert all(abs(a - b) < 1e-5 for a, b in zip(swept, alone, strict=True)) and swept[0] < swept[1]
