@@ -14,24 +14,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkcast.operators.pages import extract_ratings, flagged_pages, parsed_pages
+from forkcast.operators.pages import extract_ratings, flagged_pages, parsed_pages, shipped
 from forkcast.session import new_output_dir, stream_path
+from forkcast.sources.derived import small_batches
 from forkcast.streaming.sink import read_deltas, write_batch
 
 PAGE_SCHEMA = "biz_key string, page double, num_pages int, html string, fetched_at timestamp"
 
 
 def stream_page_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                        source: str | None = None) -> DataFrame:
-    """Keep a deduplicated (user_key, biz_key) rating table current from a page stream."""
+                        source: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+    """Keep a deduplicated (user_key, biz_key) rating table current from a page stream.
+
+    A micro-batch takes up to ``files_per_trigger`` new files; by default four per core,
+    so that every core has pages to read.
+    """
+    files_per_trigger = files_per_trigger or 4 * spark.sparkContext.defaultParallelism
     out = out_dir or new_output_dir(spark, "streamed_page_ratings")
-    stream = (spark.readStream.schema(PAGE_SCHEMA).option("maxFilesPerTrigger", 1)
+    stream = (spark.readStream.schema(PAGE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
               .parquet(source or stream_path(data_dir, "review_pages")))
     deltas, quarantine = out + "/deltas", out + "/quarantine"
 
     def apply(batch: DataFrame, batch_id: int):
-        parsed = parsed_pages(batch).cache()
-        flagged = flagged_pages(parsed).select("biz_key", "page", "fetched_at")
+        with small_batches(batch.sparkSession):
+            parsed = parsed_pages(batch).cache()
+            flagged = shipped(flagged_pages(parsed).select("biz_key", "page", "fetched_at"))
         write_batch(batch.join(flagged, ["biz_key", "page", "fetched_at"], "left_semi"), quarantine, batch_id)
         per_pair = (extract_ratings(parsed).where(F.col("user_key").isNotNull())
                     .groupBy("user_key", "biz_key")

@@ -74,8 +74,14 @@ def test_page_stream_equals_batch_and_resumes(spark, sf_dir, tmp_path):
     src = split_table(os.path.join(sf_dir, "review_pages.parquet"), str(tmp_path / "pages"), "fetched_at", 3)
     out = str(tmp_path / "out")
     con = pages_con(sf_dir)
-    _check(SP.stream_page_ratings(spark, sf_dir, out, source=src), con, SP.STREAM_PAGE_RATINGS_SQL)
-    _check(SP.stream_page_ratings(spark, sf_dir, out, source=src), con, SP.STREAM_PAGE_RATINGS_SQL)
+    _check(SP.stream_page_ratings(spark, sf_dir, out, source=src, files_per_trigger=1), con, SP.STREAM_PAGE_RATINGS_SQL)
+    _check(SP.stream_page_ratings(spark, sf_dir, out, source=src, files_per_trigger=1), con, SP.STREAM_PAGE_RATINGS_SQL)
+
+
+def test_page_stream_reads_several_files_at_once(spark, sf_dir, tmp_path):
+    src = split_table(os.path.join(sf_dir, "review_pages.parquet"), str(tmp_path / "pages"), "fetched_at", 3)
+    _check(SP.stream_page_ratings(spark, sf_dir, str(tmp_path / "out"), source=src), pages_con(sf_dir), SP.STREAM_PAGE_RATINGS_SQL)
+    assert len(os.listdir(tmp_path / "out" / "deltas")) == 1
 
 
 def test_request_stream_equals_batch(spark, sf_dir, tmp_path):
