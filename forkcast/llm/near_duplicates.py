@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -193,12 +192,12 @@ def _leaders(members: DataFrame) -> DataFrame:
             .where("leader != last").select("bucket", "leader"))
 
 
-def _link_block(block: pd.DataFrame, threshold: float) -> pd.DataFrame:
+def _link_block(block: pa.Table, threshold: float) -> pa.Table:
     """Links (a, b) between components that hold together what the pairs of a block
     at or above the threshold do, at most one per text. All pairs are compared
     exactly: each occurrence of a shingle is an element of its own, so the elements
     that two texts share are the product of their rows in a table of zeros and ones."""
-    n, node, texts = len(block), block["component"].to_numpy(), block["text"].tolist()
+    n, node, texts = block.num_rows, block["component"].to_numpy(), block["text"].to_pylist()
     read = [(a, *shingles(texts[a:b])) for a, b in slices(texts)]
     text = np.concatenate([a + owner for a, owner, _, _ in read])
     shingle, weight = (np.concatenate([part[i] for part in read]) for i in (2, 3))
@@ -222,7 +221,9 @@ def _link_block(block: pd.DataFrame, threshold: float) -> pd.DataFrame:
     root, before = np.arange(n), None
     while not np.array_equal(root, before):
         root, before = np.where(linked, root, n).min(1), root
-    return pd.DataFrame({"a": node[root], "b": node}).query("a != b").drop_duplicates()
+    links = np.stack([node[root], node])
+    a, b = np.unique(links[:, links[0] != links[1]], axis=1)
+    return pa.table({"a": a, "b": b})
 
 
 def _other_links(members: DataFrame, found: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
@@ -255,7 +256,7 @@ def _other_links(members: DataFrame, found: DataFrame, docs: DataFrame, threshol
                    .select("bucket", "print", "row", "component", F.explode(meets).alias("meets")), "dealt")
     texts = _texts(docs, dealt.select("print", "row").distinct())
     return (dealt.select("bucket", "print", "component", "meets.*").join(texts, "print").groupBy("bucket", "home", "guest")
-            .applyInPandas(lambda block: _link_block(block, threshold), "a long, b long"))
+            .applyInArrow(lambda block: _link_block(block, threshold), "a long, b long"))
 
 
 def find_near_duplicates(docs: DataFrame, threshold: float = 0.8, text: str = "text", key: str = "doc_id") -> DataFrame:

@@ -5,7 +5,10 @@ import math
 import os
 import random
 import re
+import subprocess
+import sys
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -245,3 +248,8 @@ def test_layout_model_on_unseen_layouts():
             assert kept[tree.parent[j]] or not kept[j]
         wrong, total = wrong + sum(a != b for a, b in zip(kept, marks)), total + len(kept)
     assert wrong / total < 0.03
+
+
+def test_near_duplicate_workers_hold_no_pandas():
+    code = "import sys, forkcast.llm.near_duplicates; sys.exit('pandas' in sys.modules)"
+    assert subprocess.run([sys.executable, "-c", code], cwd=Path(__file__).parents[2]).returncode == 0
