@@ -1,8 +1,9 @@
 """A training corpus from raw documents, in five stages.
 
-Each stage takes (spark, docs, data_dir) and returns a DataFrame. ``run`` writes
-every stage's result as Parquet to the shared folder and hands the stored table
-to the next one, so a lost executor never costs more than one stage.
+Each stage takes (spark, docs, data_dir) and returns a DataFrame. ``run`` hands every
+stage's result, as a table in the shared folder, to the next one, so a lost
+executor never costs more than one stage. Stages that read texts in Python store
+their result themselves, with few texts in a worker at a time.
 
 ``docs`` may have any columns besides doc_id, text and source; whatever their
 names, stages hand them on unchanged. A null text counts as an empty one: it isn't
@@ -17,12 +18,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forkcast.llm.columns import stored
 from forkcast.llm.language import UNDETERMINED, fit_language_model, identify_languages
 from forkcast.llm.mixture import mix_sources, repeat_rows
 from forkcast.llm.near_duplicates import keep_one_per_group
 from forkcast.llm.pieces import default_model, encode_pieces
 from forkcast.llm.toxicity import fit_from_labels, score_toxicity
-from forkcast.session import new_output_dir
 
 LEAST_LANGUAGE_SHARE = 0.4
 
@@ -42,7 +43,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     """Documents that the classifier, trained on the labels, doesn't call toxic."""
     labels = spark.read.parquet(os.path.join(data_dir, "labels.parquet"))
     scored = score_toxicity(_packed(docs), fit_from_labels(docs, labels))
-    return _unpacked(scored.where("predicted = 0"), docs.columns)
+    return stored(_unpacked(scored.where("predicted = 0"), docs.columns), "corpus_toxicity")
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     language has at least two fifths of the words, go."""
     found = identify_languages(_packed(docs), fit_language_model(docs))
     known = (found.lang_pred != UNDETERMINED) & (found.score >= LEAST_LANGUAGE_SHARE)
-    return _unpacked(found.where(known), docs.columns)
+    return stored(_unpacked(found.where(known), docs.columns), "corpus_language")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -65,7 +66,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def segment(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with their sampled piece ids."""
-    return encode_pieces(docs, default_model())
+    return stored(encode_pieces(docs, default_model()), "corpus_pieces")
 
 
 STAGES = [
@@ -75,13 +76,14 @@ STAGES = [
     ("mixture", mix),
     ("pieces", segment),
 ]
+STORING = [drop_toxic, keep_known_language, segment]
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stages applied in order to the documents of ``data_dir``."""
     docs = spark.read.parquet(os.path.join(data_dir, "documents.parquet"))
     for name, stage in STAGES:
-        path = new_output_dir(spark, f"corpus_{name}")
-        stage(spark, docs, data_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs = stage(spark, docs, data_dir)
+        if stage not in STORING:
+            docs = stored(docs, f"corpus_{name}")
     return docs

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forkcast.session import new_output_dir
+from forkcast.sources.derived import small_batches
 
 _SAMPLE_STEPS = 1 << 40
 ROWS_AT_ONCE = 256  # texts of a batch that a worker holds as Python strings
@@ -42,10 +43,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Cuts the lineage as a checkpoint does. But a checkpoint inherits the
     constraints the optimizer derived for its plan, and over the passes of a loop
     these grow until planning takes longer than the work. A stored table has
-    none, and its true size lets Spark broadcast it where it is small.
+    none, and its true size lets Spark broadcast it where it is small. Python
+    functions get few rows at a time, as texts fill an executor's memory otherwise.
     """
     path = new_output_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

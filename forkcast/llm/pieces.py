@@ -27,6 +27,7 @@ _SPACE = "▁"  # stands for a space in pieces
 _CHUNK = re.compile(r"\n| *[^ \n]+| +")
 _BYTE_WEIGHT = -12.0
 _BITS = 18  # leading bits of a key that lead to its place in the key table
+_CHARS = 100_000  # characters whose lattice is held at once
 
 
 class PieceSampler:
@@ -138,7 +139,7 @@ class PieceSampler:
     def encode(self, texts: list[str], keys: np.ndarray) -> pa.Array:
         """Sampled piece ids of each text; ``keys`` seed the draws."""
         out = []
-        for a, b in slices(texts):
+        for a, b in slices(texts, _CHARS):
             # A literal stand-in character isn't a space; it is spelled in bytes.
             chunks = [_CHUNK.findall(" " + t) if t else [] for t in texts[a:b]]
             places: dict[str, int] = {}

@@ -3,9 +3,12 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from forkcast.llm.columns import stored
 
 EXTRA = {"score": 0.25, "size": 7, "_row": "r", "_result": True, "others": "o"}
 ENGLISH = "the river runs past old houses and every morning people walk along its quiet banks to work".split()
@@ -65,6 +68,24 @@ def test_sources_are_mixed_to_their_targets(spark, corpus):
     assert max(map(kept.count, kept)) <= 3
 
 
+def test_stored_tables_hand_python_few_rows_at_a_time(spark):
+    def sizes(column: pa.Array) -> pa.Array:
+        return pa.array([len(column)] * len(column), pa.int64())
+
+    sizes.__annotations__ = {"column": pa.Array, "return": pa.Array}
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    table = stored(spark.range(0, 3000, 1, 1).select(F.arrow_udf(sizes, "long")("id").alias("n")), "sizes")
+    assert table.agg(F.max("n")).first()[0] <= 256 and table.count() == 3000
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
+
+
+@pytest.mark.parametrize("stage", corpus_pipeline.STORING)
+def test_stages_that_read_texts_in_python_store_their_result(spark, corpus, stage):
+    folder, docs = corpus
+    files = stage(spark, docs, folder).inputFiles()
+    assert files and not any(folder in f for f in files)
+
+
 def test_pipeline_applies_all_stages(spark, corpus):
     out = corpus_pipeline.run(spark, corpus[0])
     assert {"doc_id", "text", "piece_ids", "n_pieces"} <= set(out.columns)
